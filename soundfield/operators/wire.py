@@ -28,17 +28,19 @@ def _readable(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def decode_sensor_messages(messages: DataFrame) -> DataFrame:
+def decode_sensor_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse gateway MQTT payloads into typed sensor fields.
 
     Input: ``msg_id, received_at, payload``. One row out per row in. Field names
     match exactly. ``db`` is Noise as a number or as text that reads fully as a
     number. ``malformed`` marks a payload that is not a complete JSON object, or
     a Noise that is present, not null, not empty and still not a number.
-    Messages carry no time, so ``ts`` is the arrival time.
+    Messages carry no time, so ``ts`` is the arrival time. Columns named in
+    ``keep`` are passed through unchanged.
     """
     p = _parse(F.col("payload"), SENSOR_WIRE)
-    parsed = messages.select("msg_id", "received_at", p.alias("p"))
+    extra = [c for c in keep if c not in ("msg_id", "received_at")]
+    parsed = messages.select("msg_id", "received_at", *extra, p.alias("p"))
     noise = F.col("p")["Noise"]
     db = parse_decimal_text(noise)
     ok = _readable(F.col("p"))
@@ -53,6 +55,7 @@ def decode_sensor_messages(messages: DataFrame) -> DataFrame:
         F.col("p")["Def Route"].alias("route"),
         (~F.coalesce(ok, F.lit(False)) |
          (noise.isNotNull() & (noise != F.lit("")) & db.isNull())).alias("malformed"),
+        *keep,
     )
 
 
