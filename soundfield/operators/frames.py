@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundfield.session import shared_dir
+
 #: Rows per chunk: large enough that halo copies are negligible, small enough
 #: that one window task stays well inside executor memory.
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -44,6 +46,11 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
+    # The counts and the rows must see the very same partitioning, and range
+    # bounds come from sampling, so the tagged rows are materialised once in the
+    # shared checkpoint folder (this also survives the loss of an executor).
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     per_part = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
