@@ -95,3 +95,22 @@ def frame_mean(col: str | Column, window) -> Column:
 
 def frame_size(window) -> Column:
     return F.count(F.lit(1)).over(window)
+
+
+def max_before(df: DataFrame, order_cols: list[str], value: str, out: str,
+               chunk_rows: int = DEFAULT_CHUNK_ROWS, seed: Column | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows strictly before each row
+    in the global ``order_cols`` order (and ``seed``, when given). Rows are
+    numbered without a single-task sort, running maxima are taken inside chunks
+    of consecutive rows, and the chunk maxima (one row per chunk) are
+    prefix-combined and joined back."""
+    numbered = number_rows(df, [], order_cols).withColumn(CHUNK, F.floor(F.col(RN) / F.lit(chunk_rows)))
+    inside = Window.partitionBy(CHUNK).orderBy(RN).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = numbered.groupBy(CHUNK).agg(F.max(value).alias("_cmax"))
+    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select(F.col(CHUNK).alias("_pc"), F.max("_cmax").over(earlier).alias("_pmax"))
+    joined = numbered.join(prefix, numbered[CHUNK] == prefix["_pc"], "left")
+    parts = [F.max(value).over(inside), F.col("_pmax")]
+    if seed is not None:
+        parts.append(seed)
+    return joined.withColumn(out, F.greatest(*parts)).drop("_pc", "_pmax", CHUNK, RN)

@@ -160,7 +160,7 @@ def run_enrich_feed(spark: SparkSession, records: DataFrame, pois: DataFrame, no
     bad = decoded.filter(F.col("reject_reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "kafka_key", "reject_reason").join(
         raw, ["kafka_partition", "kafka_offset"])
-    S.write_rejects(bad, f"{out_dir}/quarantine")
+    S.write_rejects(bad, f"{out_dir}/quarantine/batch={int(batch_id)}")
     good = decoded.filter(F.col("reject_reason").isNull())
     enriched = E.enrich(good, pois, noise_bands, day_periods).select(*TQ.ENRICHED_COLUMNS)
     published = W.encode_enriched(enriched).select(

@@ -523,8 +523,79 @@ SELECT region_id, count(*) AS rows, count(*) FILTER (WHERE exceeded) AS flagged_
 FROM ({SMOOTHED_EXPOSURE_SQL}) GROUP BY ALL
 """
 
+MARKED_ENRICHED_SQL = f"""
+SELECT *, newest_before - INTERVAL 1 MINUTE AS watermark,
+       coalesce(ts < newest_before - INTERVAL 1 MINUTE, FALSE) AS late
+FROM (SELECT *, max(ts) OVER (ORDER BY kafka_ts, kafka_partition, kafka_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM ({DECODED_ENRICHED_SQL}))
+"""
+
+STREAM_WATERMARK_SQL = f"""
+SELECT kafka_partition, kafka_offset, kafka_ts, ts, watermark FROM ({MARKED_ENRICHED_SQL}) WHERE late
+"""
+
+_KEPT_FIRST = f"""
+SELECT * FROM ({MARKED_ENRICHED_SQL})
+WHERE NOT late AND lat IS NOT NULL AND lon IS NOT NULL AND db IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lat, lon, db, ts ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1
+"""
+
+STREAM_DEDUPE_SQL = f"SELECT lat, lon, db, ts, kafka_partition, kafka_offset FROM ({_KEPT_FIRST})"
+
+STREAM_PEAK_SQL = f"""
+SELECT p.id AS poi_id, p.name AS poi_name, p.lat AS poi_lat, p.lon AS poi_lon,
+       noise_level, time_of_day, exceeded, ts, max(db) AS peak_db, count(*) AS n_events
+FROM (SELECT *, unnest(pois) AS p FROM ({_KEPT_FIRST}))
+GROUP BY ALL
+"""
+
+STREAM_HOURLY_AVERAGE_SQL = f"""
+SELECT {_K}, date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       avg(peak_db) AS avg_db, count(*) AS n_peaks
+FROM ({STREAM_PEAK_SQL}) GROUP BY ALL
+"""
+
+STREAM_DAILY_AVERAGE_SQL = f"""
+SELECT {_K}, date_trunc('day', ts) AS window_start, date_trunc('day', ts) + INTERVAL 1 DAY AS window_end,
+       avg(peak_db) AS avg_db, count(*) AS n_peaks
+FROM ({STREAM_PEAK_SQL}) GROUP BY ALL
+"""
+
+STREAM_WEEKLY_AVERAGE_SQL = f"""
+SELECT {_K}, date_trunc('week', ts) AS window_start, date_trunc('week', ts) + INTERVAL 7 DAY AS window_end,
+       avg(peak_db) AS avg_db, count(*) AS n_peaks
+FROM ({STREAM_PEAK_SQL}) GROUP BY ALL
+"""
+
+STREAM_REPORTS_SQL = f"""
+SELECT {_K}, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+       avg(peak_db) AS avg_db, count(*) AS n_peaks
+FROM ({STREAM_PEAK_SQL}) GROUP BY ALL
+"""
+
+_NEWEST = f"(SELECT max(ts) FROM ({DECODED_ENRICHED_SQL}))"
+
+STREAM_LOUDEST_PLACES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_db DESC, poi_id ASC, poi_name ASC NULLS FIRST) AS INTEGER) AS rank,
+       {_P}, avg_db, n_peaks
+FROM (SELECT {_P}, avg(peak_db) AS avg_db, count(*) AS n_peaks
+      FROM ({STREAM_PEAK_SQL}) WHERE ts > {_NEWEST} - INTERVAL 1 HOUR AND ts <= {_NEWEST} GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
+
+STREAM_QUIET_STREAK_SQL = f"""
+SELECT poi_id, poi_name, db,
+       CAST(floor(epoch({_NEWEST})) - floor(epoch(last_ts)) AS BIGINT) AS quiet_seconds
+FROM (SELECT poi_id, poi_name, max(ts) AS last_ts, max(peak_db) FILTER (WHERE ts = last_ts_w) AS db
+      FROM (SELECT *, max(ts) OVER (PARTITION BY poi_id, poi_name) AS last_ts_w
+            FROM ({STREAM_PEAK_SQL}) WHERE exceeded)
+      GROUP BY ALL)
+ORDER BY last_ts, poi_id, poi_name NULLS FIRST LIMIT 1
+"""
+
 #: Query name -> reference SQL, for the queries whose result SQL can state.
-REFERENCE_SQL = {
+_REFERENCE_SQL = {
     "load_noise_bands": LOAD_NOISE_BANDS_SQL,
     "load_day_periods": LOAD_DAY_PERIODS_SQL,
     "load_pois": LOAD_POIS_SQL,
@@ -578,5 +649,21 @@ REFERENCE_SQL = {
     "store_peaks": f"SELECT *, CAST(ts AS DATE) AS date FROM ({PEAKS_SQL})",
     "write_results": DAILY_AVERAGE_SQL,
     "read_results": HOURLY_AVERAGE_SQL,
+    "stream_watermark": STREAM_WATERMARK_SQL,
+    "stream_dedupe": STREAM_DEDUPE_SQL,
+    "stream_peak": STREAM_PEAK_SQL,
+    "stream_hourly_average": STREAM_HOURLY_AVERAGE_SQL,
+    "stream_daily_average": STREAM_DAILY_AVERAGE_SQL,
+    "stream_weekly_average": STREAM_WEEKLY_AVERAGE_SQL,
+    "stream_reports": STREAM_REPORTS_SQL,
+    "stream_loudest_places": STREAM_LOUDEST_PLACES_SQL,
+    "stream_quiet_streak": STREAM_QUIET_STREAK_SQL,
+    "stream_enrich": ENRICH_READINGS_SQL,
+    "stream_condition": SMOOTH_LEADING_SQL,
+    "stream_exposure_feed": None,
+    "enrich_feed": ENRICH_READINGS_SQL,
+    "gateway_ingest": None,
     "backfill_daily_report": f"SELECT * FROM ({DAILY_AVERAGE_SQL}) WHERE date BETWEEN DATE '2025-12-29' AND DATE '2026-01-04'",
 }
+
+REFERENCE_SQL = {name: sql for name, sql in _REFERENCE_SQL.items() if sql}
