@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: CSV settings that keep text exact: quotes doubled, padding kept, fields
-#: with separators or line breaks quoted, so names survive a round trip.
+#: with separators or line breaks quoted, and null written as ``\N`` so that it
+#: stays apart from empty text (written as ``""``).
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "header": "true",
     "quote": '"',
     "escape": '"',
