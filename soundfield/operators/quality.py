@@ -46,3 +46,23 @@ def reading_reject_reason(decoded: DataFrame) -> DataFrame:
                   F.col("ts").isNull())
     return decoded.withColumn("reject_reason", F.when(F.col("malformed"), F.lit("malformed"))
                               .when(incomplete, F.lit("incomplete")))
+
+
+def sensor_longest_gap(valid: DataFrame) -> DataFrame:
+    """Per sensor and UTC date of the later message: the longest silence
+    between two consecutive valid messages (in arrival order ``ts, seq,
+    msg_id``) in seconds, and how many gaps ended that day. Consecutive pairs
+    come from the chunked frames of :mod:`soundfield.operators.frames`, so a
+    sensor with a large share of the traffic is still split over many tasks."""
+    from soundfield.operators.frames import CHUNK, HALO, RN, chunked, frame_window, number_rows
+    numbered = number_rows(valid.select("msg_id", "sensor_id", "seq", "ts"), ["sensor_id"],
+                           ["ts", "seq", "msg_id"])
+    framed = chunked(numbered, behind=1)
+    before = F.first("ts").over(frame_window(["sensor_id"], -1, 0))
+    size = F.count(F.lit(1)).over(frame_window(["sensor_id"], -1, 0))
+    gaps = (framed.withColumn("_prev", before).withColumn("_n", size)
+            .filter(~F.col(HALO) & (F.col("_n") == 2))
+            .select("sensor_id", utc_date(F.col("ts")).alias("date"),
+                    ((F.unix_micros("ts") - F.unix_micros("_prev")) / F.lit(1_000_000)).alias("gap_s")))
+    return gaps.groupBy("sensor_id", "date").agg(F.max("gap_s").alias("longest_gap_s"),
+                                                 F.count(F.lit(1)).alias("gaps"))

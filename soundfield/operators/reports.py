@@ -200,3 +200,19 @@ def feed_lag_by_partition(decoded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.floor(F.max(lag_us) / F.lit(1000)).cast("bigint").alias("max_lag_ms"),
                  F.count(F.when(lag_us > F.lit(60_000_000), F.lit(1))).alias("over_minute")))
+
+
+def energy_average(value: str = "peak_db"):
+    """Equivalent continuous level of decibel values: ``10 * log10`` of the mean
+    of ``10 ^ (dB / 10)`` -- the acoustic energy mean, next to the arithmetic
+    mean the standing reports use."""
+    return F.lit(10.0) * F.log10(F.avg(F.pow(F.lit(10.0), F.col(value) / F.lit(10.0))))
+
+
+def place_hourly_energy_average(peaks: DataFrame) -> DataFrame:
+    """Per place, UTC date and hour: energy mean and arithmetic mean of the
+    peaks, and their count."""
+    return (peaks.withColumn("date", utc_date(F.col("ts"))).withColumn("hour", utc_hour(F.col("ts")))
+            .groupBy(*PLACE, "date", "hour")
+            .agg(energy_average().alias("leq_db"), F.avg("peak_db").alias("avg_db"),
+                 F.count(F.lit(1)).alias("n_peaks")))

@@ -115,3 +115,7 @@ def sensor_daily_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_active_sensors(I.judged_messages(spark, root))
+
+
+def sensor_longest_gap(spark: SparkSession, root: str) -> DataFrame:
+    return Q.sensor_longest_gap(I.valid_messages(spark, root))

@@ -594,6 +594,20 @@ FROM (SELECT poi_id, poi_name, max(ts) AS last_ts, max(peak_db) FILTER (WHERE ts
 ORDER BY last_ts, poi_id, poi_name NULLS FIRST LIMIT 1
 """
 
+PLACE_HOURLY_ENERGY_AVERAGE_SQL = f"""
+SELECT {_P}, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+       10 * log10(avg(pow(10, peak_db / 10))) AS leq_db, avg(peak_db) AS avg_db, count(*) AS n_peaks
+FROM ({PEAKS_SQL}) GROUP BY ALL
+"""
+
+SENSOR_LONGEST_GAP_SQL = f"""
+SELECT sensor_id, CAST(ts AS DATE) AS date, max(gap_s) AS longest_gap_s, count(*) AS gaps
+FROM (SELECT sensor_id, ts,
+             (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq, msg_id))) / 1e6 AS gap_s
+      FROM ({_VALID}))
+WHERE gap_s IS NOT NULL GROUP BY ALL
+"""
+
 #: Query name -> reference SQL, for the queries whose result SQL can state.
 _REFERENCE_SQL = {
     "load_noise_bands": LOAD_NOISE_BANDS_SQL,
@@ -649,6 +663,8 @@ _REFERENCE_SQL = {
     "store_peaks": f"SELECT *, CAST(ts AS DATE) AS date FROM ({PEAKS_SQL})",
     "write_results": DAILY_AVERAGE_SQL,
     "read_results": HOURLY_AVERAGE_SQL,
+    "place_hourly_energy_average": PLACE_HOURLY_ENERGY_AVERAGE_SQL,
+    "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
     "stream_watermark": STREAM_WATERMARK_SQL,
     "stream_dedupe": STREAM_DEDUPE_SQL,
     "stream_peak": STREAM_PEAK_SQL,

@@ -50,7 +50,7 @@ def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_peak(spark: SparkSession, root: str) -> DataFrame:
-    return report_stream(spark, root).table("peaks")
+    return report_stream(spark, root).table("peaks").drop("date")
 
 
 _WINDOW_COLUMNS = REPORT_KEY + ["window_start", "window_end", "avg_db", "n_peaks"]

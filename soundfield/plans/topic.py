@@ -181,6 +181,10 @@ def feed_lag_by_partition(spark: SparkSession, root: str) -> DataFrame:
     return R.feed_lag_by_partition(I.enriched(spark, root))
 
 
+def place_hourly_energy_average(spark: SparkSession, root: str) -> DataFrame:
+    return R.place_hourly_energy_average(peaks(spark, root))
+
+
 def readings_to_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     """The flagship question answered from the reading topic in one batch: the
     average peak noise at each place and band pair in each UTC hour."""

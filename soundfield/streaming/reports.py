@@ -40,6 +40,7 @@ _FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
 #: Window kinds: length in seconds, or 'iso_week' for Monday-aligned weeks.
 WINDOWS = {"hourly": 3600, "daily": 86400, "weekly": "iso_week"}
+_WINDOW_SECONDS = {"hourly": 3600, "daily": 86400, "weekly": 7 * 86400}
 
 
 def _window_start(kind: str):
@@ -69,12 +70,34 @@ def window_report(peaks: DataFrame, kind: str) -> DataFrame:
             .withColumn("iso_year", iso_year(date)).withColumn("iso_week", iso_week(date)))
 
 
+def _between(df: DataFrame, start, end) -> DataFrame:
+    """Rows with ``start <= ts < end`` (either bound may be open); the bounds
+    are also applied to the ``date`` partition column, so stored data outside
+    them is never read."""
+    if start is not None and start.year < 9999:
+        df = df.filter((F.col("date") >= F.lit(start.astimezone(dt.timezone.utc).date())) &
+                       (F.col("ts") >= _ts_lit(start)))
+    if end is not None and end.year < 9999:
+        df = df.filter((F.col("date") <= F.lit(end.astimezone(dt.timezone.utc).date())) &
+                       (F.col("ts") < _ts_lit(end)))
+    return df
+
+
 def _ts_lit(value) -> F.Column:
+    """Timestamp literal of a datetime; naive values are local wall-clock time,
+    as PySpark returns collected timestamps."""
     if value is None:
         return F.lit(None).cast("timestamp")
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
+    return F.timestamp_micros(F.lit(int(round(value.timestamp() * 1_000_000))))
+
+
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 7 * 86400}
+
+
+def _duration(text: str) -> dt.timedelta:
+    """A duration written as '<n> <unit>' (seconds to weeks, plural allowed)."""
+    amount, unit = text.split()
+    return dt.timedelta(seconds=float(amount) * _UNITS[unit.lower().rstrip("s")])
 
 
 class ReportStream:
@@ -118,7 +141,8 @@ class ReportStream:
         first = R.dedupe_readings(kept).drop("copies")
         seen = S.read_batches(spark, self.root, "seen", only=prev["batch_id"]) if prev else None
         fresh = first if seen is None else first.join(seen.select(*READING_IDENTITY), READING_IDENTITY, "left_anti")
-        S.write_batch(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id)
+        S.write_batch(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id,
+                      partition_by="date")
 
         fresh_keys = S.read_batches(spark, self.root, "readings", only=batch_id).select(*READING_IDENTITY)
         next_seen = fresh_keys if seen is None else seen.select(*READING_IDENTITY).unionByName(fresh_keys)
@@ -141,14 +165,18 @@ class ReportStream:
         if readings is None:
             return
         lo, hi = _ts_lit(old_wm), _ts_lit(new_wm)
-        closing = readings.filter(F.col("ts") < hi)
-        if old_wm is not None:
-            closing = closing.filter(F.col("ts") >= lo)
+        # readings whose instant the watermark just passed: their peaks are final
+        closing = _between(readings, old_wm, new_wm)
         peaks = R.peak_noise(closing.drop("batch", "date"))
-        S.write_batch(peaks, self.root, "peaks", batch_id)
-        all_peaks = S.read_batches(spark, self.root, "peaks").drop("batch")
+        S.write_batch(peaks.withColumn("date", utc_date(F.col("ts"))), self.root, "peaks", batch_id,
+                      partition_by="date")
+        all_peaks = S.read_batches(spark, self.root, "peaks")
         for kind in WINDOWS:
-            closed = window_report(all_peaks, kind).filter(F.col("window_end") <= hi)
+            # only windows ending in (old_wm, new_wm] close now; their peaks lie
+            # at most one window length before the new watermark
+            since = None if old_wm is None else old_wm - dt.timedelta(seconds=_WINDOW_SECONDS[kind])
+            closed = window_report(_between(all_peaks, since, new_wm).drop("batch", "date"), kind)
+            closed = closed.filter(F.col("window_end") <= hi)
             if old_wm is not None:
                 closed = closed.filter(F.col("window_end") > lo)
             S.write_batch(closed, self.root, kind, batch_id)
@@ -156,9 +184,10 @@ class ReportStream:
 
     def _snapshots(self, batch_id: int, newest) -> None:
         spark = self.spark
-        peaks = S.read_batches(spark, self.root, "peaks", only=batch_id)
-        all_peaks = S.read_batches(spark, self.root, "peaks").drop("batch")
-        loudest = R.loudest_places(all_peaks, newest, self.lookback, self.top_k)
+        peaks = S.read_batches(spark, self.root, "peaks", only=batch_id).drop("date")
+        recent = _between(S.read_batches(spark, self.root, "peaks"),
+                          newest - _duration(self.lookback), None).drop("batch", "date")
+        loudest = R.loudest_places(recent, newest, self.lookback, self.top_k)
         S.write_batch(loudest, self.root, "loudest", batch_id)
         latest = R.last_exceedance(peaks, ["poi_id", "poi_name"])
         earlier = S.read_batches(spark, self.root, "place_snapshot", before=batch_id)

@@ -62,9 +62,13 @@ def last_progress(spark: SparkSession, root: str, before: int) -> dict | None:
     return row[0].asDict() if row else None
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
+                partition_by: str | None = None) -> str:
     path = batch_path(root, name, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
