@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundfield.functions.calendar import utc_date
 from soundfield.operators import enrich as E
 from soundfield.operators import quality as Q
 from soundfield.operators import reports as R
@@ -112,7 +113,7 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 def daily_batches(decoded: DataFrame, first_day: dt.date = FIRST_BATCH_DAY) -> DataFrame:
     """Tag decoded records with ``batch_id``: whole UTC arrival days since
     ``first_day``, the way a daily dashboard refresh sees the topic."""
-    days = F.datediff(F.to_date(F.date_format(F.col("kafka_ts"), "yyyy-MM-dd")), F.lit(first_day))
+    days = F.datediff(utc_date(F.col("kafka_ts")), F.lit(first_day))
     return decoded.withColumn("batch_id", days.cast("bigint"))
 
 
@@ -125,12 +126,28 @@ def latest_series(spark: SparkSession, root: str) -> DataFrame:
     return SE.latest_series(SE.chart_series(hourly, "hourly", "batch_id"))
 
 
+def run_dashboard_feed(spark: SparkSession, report_folder: str, out_dir: str, kind: str = "hourly",
+                       schema=HOURLY_REPORT) -> DataFrame:
+    """Watch a report folder: every micro-batch of new CSV files becomes series
+    rows stored under its batch id; the feed is the newest value per label."""
+    stream = S.stream_results(spark, report_folder, schema)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        SE.chart_series(df, kind, batch_id).write.mode("overwrite").parquet(f"{out_dir}/series/batch={batch_id}")
+
+    query = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    series = spark.read.parquet(f"{out_dir}/series").drop("batch")
+    return SE.latest_series(series)
+
+
 def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Read the hourly report folder, label each figure, keep the newest per label."""
+    """Read the hourly report folder as it fills, label each figure, keep the
+    newest value per label."""
     work = new_work_dir(spark, "dashboard")
     folders = run_noise_reports(spark, I.table(spark, root, "enriched_records"), f"{work}/reports")
-    report = S.read_results(spark, folders["hourly"], HOURLY_REPORT)
-    return SE.latest_series(SE.chart_series(report, "hourly", 0))
+    return run_dashboard_feed(spark, folders["hourly"], f"{work}/feed")
 
 
 # ---- topics --------------------------------------------------------------

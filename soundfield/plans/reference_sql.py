@@ -608,6 +608,38 @@ FROM (SELECT sensor_id, ts,
 WHERE gap_s IS NOT NULL GROUP BY ALL
 """
 
+DASHBOARD_FEED_SQL = f"""
+SELECT label, max({{'b': batch_id, 'v': value}}).v AS value, max({{'b': batch_id, 'v': value}}).b AS batch_id
+FROM ({CHART_SERIES_SQL}) GROUP BY label
+"""
+
+_BATCHED_DEDUP = f"""
+SELECT *, CAST(date_diff('day', DATE '2025-12-15', CAST(kafka_ts AS DATE)) AS BIGINT) AS batch_id
+FROM ({DECODED_ENRICHED_SQL})
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND db IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CAST(date_diff('day', DATE '2025-12-15', CAST(kafka_ts AS DATE)) AS BIGINT),
+                                        lat, lon, db, ts
+                           ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1
+"""
+
+LATEST_SERIES_SQL = f"""
+WITH peaks AS (
+  SELECT batch_id, p.id AS poi_id, p.name AS poi_name, p.lat AS poi_lat, p.lon AS poi_lon,
+         noise_level, time_of_day, exceeded, ts, max(db) AS peak_db
+  FROM (SELECT *, unnest(pois) AS p FROM ({_BATCHED_DEDUP})) GROUP BY ALL),
+hourly AS (
+  SELECT batch_id, {_K}, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, avg(peak_db) AS avg_db
+  FROM peaks GROUP BY ALL),
+series AS (
+  SELECT concat_ws(' | ', coalesce(CAST(poi_id AS VARCHAR), ''), coalesce(poi_name, ''),
+                   coalesce(noise_level, ''), coalesce(time_of_day, ''),
+                   strftime(date, '%Y-%m-%d') || ' ' || lpad(CAST(hour AS VARCHAR), 2, '0') || ':00') AS label,
+         avg_db AS value, batch_id
+  FROM hourly)
+SELECT label, max({{'b': batch_id, 'v': value}}).v AS value, max({{'b': batch_id, 'v': value}}).b AS batch_id
+FROM series GROUP BY label
+"""
+
 #: Query name -> reference SQL, for the queries whose result SQL can state.
 _REFERENCE_SQL = {
     "load_noise_bands": LOAD_NOISE_BANDS_SQL,
@@ -665,6 +697,8 @@ _REFERENCE_SQL = {
     "read_results": HOURLY_AVERAGE_SQL,
     "place_hourly_energy_average": PLACE_HOURLY_ENERGY_AVERAGE_SQL,
     "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
+    "dashboard_feed": DASHBOARD_FEED_SQL,
+    "latest_series": LATEST_SERIES_SQL,
     "stream_watermark": STREAM_WATERMARK_SQL,
     "stream_dedupe": STREAM_DEDUPE_SQL,
     "stream_peak": STREAM_PEAK_SQL,

@@ -56,7 +56,9 @@ def stream_results(spark: SparkSession, folder: str, schema: T.StructType,
 def replace_dates(df: DataFrame, folder: str, date_col: str = "date") -> str:
     """Write CSV partitioned by ``report_date`` (a copy of ``date_col``, which
     stays in the files), replacing only the dates present in ``df``."""
-    (df.withColumn("report_date", F.col(date_col)).write.mode("overwrite")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.withColumn("report_date", F.col(date_col)).repartitionByRange(parts, "report_date")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_date")
      .options(**CSV_OPTIONS).csv(folder))
     return folder
@@ -64,10 +66,13 @@ def replace_dates(df: DataFrame, folder: str, date_col: str = "date") -> str:
 
 def store_peaks(peaks: DataFrame, path: str) -> str:
     """Store the peak view as parquet partitioned by UTC date. Rewriting a date
-    replaces that date's rows and leaves other dates untouched."""
+    replaces that date's rows and leaves other dates untouched. Rows are
+    range-partitioned by (date, ts) first, so each task writes one or a few
+    dates and a busy date is split over several tasks instead of one."""
     from soundfield.functions.calendar import utc_date
-    (peaks.withColumn("date", utc_date(F.col("ts")))
-     .repartition("date")
+    dated = peaks.withColumn("date", utc_date(F.col("ts")))
+    parts = int(peaks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (dated.repartitionByRange(parts, "date", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
     return path

@@ -14,6 +14,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def load_dimension(spark: SparkSession, source, table: str) -> DataFrame:
+    """A lookup table from a folder of parquet tables (``source`` is the folder)
+    or over JDBC (``source`` is a dict of JDBC options with ``url``); pass the
+    result to :func:`load_pois`, :func:`load_noise_bands` or
+    :func:`load_day_periods`."""
+    if isinstance(source, dict):
+        return spark.read.format("jdbc").options(dbtable=table, **source).load()
+    return read_table(spark, source, table)
+
+
 def load_pois(places: DataFrame) -> DataFrame:
     """Places of interest as ``poi_id, poi_lat, poi_lon, poi_name``.
 
