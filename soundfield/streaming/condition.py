@@ -119,7 +119,7 @@ def _conditioner(repair_size: int, smooth_size: int, coord_tol: float, db_tol: f
 
 def stream_condition(valid: DataFrame, repair_size: int = 10, smooth_size: int = 6,
                      coord_tol: float = 0.001, db_tol: float | None = 0.001, threshold: float = 50.0,
-                     idle_timeout_ms: int = 7 * 24 * 3600 * 1000, delay: str = "10 minutes") -> DataFrame:
+                     idle_timeout_ms: int = 35 * 24 * 3600 * 1000, delay: str = "10 minutes") -> DataFrame:
     """Streaming repair and smoothing of valid sensor readings
     (``msg_id, sensor_id, seq, ts, lat, lon, db``), keyed by sensor.
 

@@ -76,3 +76,27 @@ def test_stream_exposure_equals_batch(spark):
     cols = ["region_id", "entity_id", "tick", "ts", "x", "y", "db", "exceeded", "key"]
     l, r = diff(spark_rows(got, cols), spark_rows(want, cols))
     assert not l and not r
+
+
+def test_gateway_stream_restart_equals_batch(spark):
+    from soundfield.plans import gateway
+    from soundfield.schemas import GATEWAY_MESSAGE
+    from soundfield.streaming.gateway import run_gateway_stream
+    root = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="soundfield-gateway-")
+    incoming = os.path.join(work, "incoming")
+    messages = spark.read.parquet(os.path.join(root, "gateway_messages.parquet"))
+    cut = messages.approxQuantile("msg_id", [0.5], 0.0)[0]
+    messages.filter(F.col("msg_id") <= cut).write.parquet(os.path.join(incoming, "a"))
+    stream = spark.readStream.schema(GATEWAY_MESSAGE).parquet(incoming + "/*")
+    run_gateway_stream(spark, stream, f"{work}/out", f"{work}/checkpoint")
+    messages.filter(F.col("msg_id") > cut).write.parquet(os.path.join(incoming, "b"))
+    stream = spark.readStream.schema(GATEWAY_MESSAGE).parquet(incoming + "/*")
+    folders = run_gateway_stream(spark, stream, f"{work}/out", f"{work}/checkpoint")
+    got = spark.read.parquet(folders["conditioned"]).drop("batch")
+    want = gateway.gateway_ingest(spark, root)
+    cols = ["msg_id", "sensor_id", "seq", "ts", "lat", "lon", "db", "exceeded", "key"]
+    l, r = diff(spark_rows(got, cols), spark_rows(want, cols))
+    assert not l and not r
+    rejects = spark.read.parquet(folders["rejects"])
+    assert rejects.count() + want.count() <= messages.count()
