@@ -10,8 +10,12 @@ from soundfield.operators.condition import validate_readings
 from soundfield.sources import tables
 
 
+#: Input tables carrying per-record work (JSON decoding, frames, grids).
+RECORD_TABLES = {"gateway_messages", "reading_records", "enriched_records", "entity_positions", "trace_lines"}
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return tables.read_table(spark, root, name)
+    return tables.read_table(spark, root, name, spread=name in RECORD_TABLES)
 
 
 def pois(spark: SparkSession, root: str) -> DataFrame:

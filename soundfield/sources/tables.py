@@ -9,9 +9,23 @@ from pyspark.sql import types as T
 from soundfield.functions.numeric import parse_decimal_text, parse_integer_text
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table, ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """One stored table, ``<root>/<name>.parquet``. With ``spread``, a table
+    whose files give fewer scan splits than the cluster has cores is
+    redistributed round-robin, so per-row work such as JSON parsing is not
+    left to a few tasks; a large table already has enough splits and is read
+    as it is."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over the default parallelism when it has fewer
+    partitions than that (an unsplittable file), else unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def load_dimension(spark: SparkSession, source, table: str) -> DataFrame:
