@@ -216,3 +216,34 @@ def place_hourly_energy_average(peaks: DataFrame) -> DataFrame:
             .groupBy(*PLACE, "date", "hour")
             .agg(energy_average().alias("leq_db"), F.avg("peak_db").alias("avg_db"),
                  F.count(F.lit(1)).alias("n_peaks")))
+
+
+def exceedance_streaks(peaks: DataFrame) -> DataFrame:
+    """Per place and ISO week: the longest run of consecutive UTC hours in which
+    the place exceeded its threshold at least once, when that run began (the
+    earliest of equally long runs), the exceeding hours and the number of runs.
+    Runs are cut at week boundaries.
+
+    Peaks are first reduced to distinct ``(place, exceeding hour)`` pairs, with
+    map-side combining, so a hot place contributes at most 168 rows per week to
+    the run numbering, whose window is partitioned by place and week. A run is
+    a group of hours whose index minus its rank within the week is constant."""
+    hour_index = F.floor(F.unix_seconds(F.col("ts")) / F.lit(3600)).cast("bigint")
+    hours = (peaks.filter(F.col("exceeded"))
+             .select(*PLACE, hour_index.alias("_h"))
+             .distinct())
+    start = F.timestamp_seconds(F.col("_h") * F.lit(3600))
+    date = utc_date(start)
+    weekly = hours.withColumn("iso_year", iso_year(date)).withColumn("iso_week", iso_week(date))
+    week = PLACE + ["iso_year", "iso_week"]
+    rank = F.row_number().over(Window.partitionBy(*week).orderBy("_h"))
+    runs = (weekly.withColumn("_run", F.col("_h") - rank)
+            .groupBy(*week, "_run")
+            .agg(F.count(F.lit(1)).alias("_len"), F.min("_h").alias("_first")))
+    best = F.max(F.struct(F.col("_len"), (-F.col("_first")).alias("_neg_first")))
+    return (runs.groupBy(*week)
+            .agg(best.alias("_best"), F.sum("_len").alias("exceeded_hours"),
+                 F.count(F.lit(1)).alias("streaks"))
+            .select(*week, F.col("_best._len").alias("longest_streak_hours"),
+                    F.timestamp_seconds(-F.col("_best._neg_first") * F.lit(3600)).alias("streak_start"),
+                    "exceeded_hours", "streaks"))

@@ -600,6 +600,27 @@ SELECT {_P}, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
 FROM ({PEAKS_SQL}) GROUP BY ALL
 """
 
+PLACE_EXCEEDANCE_STREAKS_SQL = f"""
+WITH hours AS (
+  SELECT DISTINCT {_P}, date_trunc('hour', ts) AS hs FROM ({PEAKS_SQL}) WHERE exceeded),
+weeks AS (
+  SELECT *, CAST(isoyear(hs) AS INTEGER) AS iso_year, CAST(weekofyear(hs) AS INTEGER) AS iso_week FROM hours),
+starts AS (
+  SELECT *, CASE WHEN lag(hs) OVER (PARTITION BY {_P}, iso_year, iso_week ORDER BY hs) = hs - INTERVAL 1 HOUR
+                 THEN 0 ELSE 1 END AS new_run FROM weeks),
+numbered AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY {_P}, iso_year, iso_week ORDER BY hs
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM starts),
+runs AS (
+  SELECT {_P}, iso_year, iso_week, run, count(*) AS len, min(hs) AS first_hour FROM numbered GROUP BY ALL),
+ranked AS (
+  SELECT *, max(len) OVER (PARTITION BY {_P}, iso_year, iso_week) AS longest FROM runs)
+SELECT {_P}, iso_year, iso_week, CAST(max(len) AS BIGINT) AS longest_streak_hours,
+       min(first_hour) FILTER (WHERE len = longest) AS streak_start,
+       CAST(sum(len) AS BIGINT) AS exceeded_hours, CAST(count(*) AS BIGINT) AS streaks
+FROM ranked GROUP BY {_P}, iso_year, iso_week
+"""
+
 SENSOR_LONGEST_GAP_SQL = f"""
 SELECT sensor_id, CAST(ts AS DATE) AS date, max(gap_s) AS longest_gap_s, count(*) AS gaps
 FROM (SELECT sensor_id, ts,
@@ -697,6 +718,7 @@ _REFERENCE_SQL = {
     "read_results": HOURLY_AVERAGE_SQL,
     "place_hourly_energy_average": PLACE_HOURLY_ENERGY_AVERAGE_SQL,
     "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
+    "place_exceedance_streaks": PLACE_EXCEEDANCE_STREAKS_SQL,
     "dashboard_feed": DASHBOARD_FEED_SQL,
     "latest_series": LATEST_SERIES_SQL,
     "stream_watermark": STREAM_WATERMARK_SQL,

@@ -185,6 +185,11 @@ def place_hourly_energy_average(spark: SparkSession, root: str) -> DataFrame:
     return R.place_hourly_energy_average(peaks(spark, root))
 
 
+def place_exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per place and ISO week, the longest run of consecutive exceeding hours."""
+    return R.exceedance_streaks(peaks(spark, root))
+
+
 def readings_to_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     """The flagship question answered from the reading topic in one batch: the
     average peak noise at each place and band pair in each UTC hour."""

@@ -162,3 +162,31 @@ def test_quiet_streak_and_iso_weeks(spark):
     days = spark.createDataFrame([(dt.date(2025, 12, 29),), (dt.date(2025, 12, 28),), (dt.date(2026, 1, 4),)], "d date")
     weeks = [(r[0], r[1]) for r in days.select(iso_year(F.col("d")), iso_week(F.col("d"))).collect()]
     assert weeks == [(2026, 1), (2025, 52), (2026, 1)]
+
+
+def test_exceedance_streaks_cut_at_weeks_and_ties(spark):
+    # Sunday 2026-01-04 22:00 and 23:00 UTC, then Monday 00:00 and 01:00: one
+    # clock run of four hours that the ISO week boundary splits into two.
+    sunday = dt.datetime(2026, 1, 4, 22, 10, tzinfo=UTC)
+    hour = dt.timedelta(hours=1)
+    rows = [(1, "a", sunday, True), (1, "a", sunday + hour, True),
+            (1, "a", sunday + 2 * hour, True), (1, "a", sunday + 3 * hour, True),
+            # two loud peaks in one hour count once; a null flag is not an exceedance
+            (1, "a", sunday + 3 * hour + dt.timedelta(minutes=5), True),
+            (1, "a", sunday + 4 * hour, None),
+            # two equally long runs on Wednesday: the earlier one is reported
+            (1, "a", sunday + 50 * hour, True), (1, "a", sunday + 52 * hour, True),
+            # a place without a name is its own place
+            (2, None, sunday + 10 * hour, True), (2, None, sunday + 11 * hour, False)]
+    peaks = (spark.createDataFrame(rows, "poi_id bigint, poi_name string, ts timestamp, exceeded boolean")
+             .withColumn("poi_lat", F.lit(1.0)).withColumn("poi_lon", F.lit(2.0))
+             .withColumn("peak_db", F.lit(70.0)))
+    out = {(r["poi_id"], r["iso_week"]): (r["longest_streak_hours"], r["streak_start"].astimezone(UTC),
+                                          r["exceeded_hours"], r["streaks"])
+           for r in R.exceedance_streaks(peaks).collect()}
+    start = dt.datetime(2026, 1, 4, 22, tzinfo=UTC)
+    assert out == {
+        (1, 1): (2, start, 2, 1),
+        (1, 2): (2, start + 2 * hour, 4, 3),
+        (2, 2): (1, start + 10 * hour, 1, 1),
+    }
