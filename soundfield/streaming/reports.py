@@ -119,8 +119,10 @@ class ReportStream:
         prev_newest = prev["newest_ts"] if prev else None
         old_wm = prev["watermark"] if prev else None
 
-        decoded = W.decode_enriched(records)
-        seeded = max_before(decoded, ARRIVAL_ORDER, "ts", "_newest_before", seed=_ts_lit(prev_newest))
+        # arrival order is made of raw record columns, so records are ordered
+        # first and decoded after the shuffle
+        seeded = max_before(records.select(*ARRIVAL_ORDER, "kafka_value"), ARRIVAL_ORDER, "ts",
+                            "_newest_before", seed=_ts_lit(prev_newest), then=W.decode_enriched)
         marked = seeded.withColumn(
             "watermark", F.col("_newest_before") - F.expr(f"INTERVAL {self.delay} SECONDS")).drop("_newest_before")
         marked = marked.withColumn("late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
