@@ -732,6 +732,7 @@ _REFERENCE_SQL = {
     "stream_quiet_streak": STREAM_QUIET_STREAK_SQL,
     "stream_enrich": ENRICH_READINGS_SQL,
     "stream_condition": SMOOTH_LEADING_SQL,
+    "stream_trace_ingest": TRACE_INGEST_SQL,
     "stream_exposure_feed": None,
     "enrich_feed": ENRICH_READINGS_SQL,
     "gateway_ingest": None,

@@ -12,12 +12,13 @@ from soundfield.operators import wire as W
 from soundfield.plans import inputs as I
 from soundfield.plans import outputs as O
 from soundfield.plans import topic as TQ
-from soundfield.schemas import ENTITY_POSITION, GATEWAY_MESSAGE, REPORT_KEY
+from soundfield.schemas import ENTITY_POSITION, GATEWAY_MESSAGE, REPORT_KEY, TRACE_LINE
 from soundfield.session import new_work_dir
 from soundfield.sources import topic as TP
 from soundfield.streaming import condition as SC
 from soundfield.streaming.exposure import ExposureStream
 from soundfield.streaming.reports import ReportStream, run_report_stream
+from soundfield.streaming.traces import run_trace_stream
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema=None, max_files: int | None = None):
@@ -135,3 +136,12 @@ def stream_exposure_feed(spark: SparkSession, root: str) -> DataFrame:
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return job.readings().select("region_id", "entity_id", "tick", "ts", "x", "y", "db", "exceeded", "key")
+
+
+def stream_trace_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Trace lines ingested continuously: every micro-batch is read and judged,
+    its rejected lines kept apart by reason and its valid readings stored."""
+    work = new_work_dir(spark, "trace-stream")
+    lines = _table_stream(spark, root, "trace_lines", TRACE_LINE)
+    job = run_trace_stream(spark, lines, f"{work}/out", f"{work}/checkpoint")
+    return job.readings().select("sensor_id", "seq", "ts", "lat", "lon", "db")

@@ -47,6 +47,13 @@ ENTITY_POSITION = T.StructType([
     T.StructField("y", T.DoubleType()),
 ])
 
+#: A numbered line of a sensor trace file.
+TRACE_LINE = T.StructType([
+    T.StructField("trace_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 CORRUPT = "_corrupt_record"
 
 

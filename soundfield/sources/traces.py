@@ -21,12 +21,32 @@ def trace_files(spark: SparkSession, folder: str) -> DataFrame:
     split and the row order inside it, with the distributed row numbering of
     :func:`soundfield.operators.frames.number_rows`; no file is read whole by
     one task."""
-    lines = (spark.read.text(folder)
-             .select(F.col("_metadata.file_name").alias("trace_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_row"),
-                     F.col("value").alias("line")))
-    numbered = number_rows(lines, ["trace_file"], ["_block", "_row"])
+    return number_lines(_with_file(spark.read.text(folder)))
+
+
+def trace_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files in ``folder`` as a stream of raw lines with their file and
+    split (``trace_file, _block, line``). The file source hands over every file
+    whole within one micro-batch, so each batch numbers its own files with
+    :func:`number_lines`."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _with_file(reader.load(folder))
+
+
+def _with_file(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_name").alias("trace_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``trace_file, line_no, line`` from raw lines as the scan produced them
+    (``trace_file, _block, line``): the row order inside each split and the
+    split's start give the line's position in its file."""
+    scanned = lines.withColumn("_row", F.monotonically_increasing_id())
+    numbered = number_rows(scanned, ["trace_file"], ["_block", "_row"])
     return numbered.select("trace_file", (F.col(RN) + 1).alias("line_no"), "line")
 
 

@@ -100,3 +100,41 @@ def test_gateway_stream_restart_equals_batch(spark):
     assert not l and not r
     rejects = spark.read.parquet(folders["rejects"])
     assert rejects.count() + want.count() <= messages.count()
+
+
+def test_trace_stream_picks_up_files_as_they_appear(spark):
+    from soundfield.plans.traces import READING_COLUMNS
+    from soundfield.sources import traces as TR
+    from soundfield.streaming.traces import run_trace_stream
+
+    work = tempfile.mkdtemp(prefix="soundfield-traces-")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    # made-up trace files: good lines, a blank line, a short line, a zero, a
+    # negative level, text that is no number and padded fields
+    first = {"node-a.csv": ["45.0,9.0,50.5", "45.0,9.0,0", "", "45.0,9.0", "45.1,9.1,-3"],
+             "node-b.csv": [f"44.{i},8.{i},{40 + i}" for i in range(1, 40)]}
+    second = {"node-c.csv": [" 46.0 , 10.0 , 61.25 ", "46.0,10.0,abc", "46.0,10.0,55,1", "46.0,10.0,70"]}
+
+    def drop(files):
+        for name, lines in files.items():
+            with open(os.path.join(incoming, name), "w") as fh:
+                fh.write("\n".join(lines) + "\n")
+
+    drop(first)
+    lines = TR.trace_line_stream(spark, incoming, max_files_per_trigger=1)
+    run_trace_stream(spark, lines, f"{work}/out", f"{work}/checkpoint")
+    drop(second)
+    lines = TR.trace_line_stream(spark, incoming, max_files_per_trigger=1)
+    job = run_trace_stream(spark, lines, f"{work}/out", f"{work}/checkpoint")
+
+    judged = TR.judge_trace_readings(TR.read_traces(TR.trace_files(spark, incoming)))
+    want = judged.filter(F.col("reject_reason").isNull()).select(*READING_COLUMNS)
+    got = job.readings().select(*READING_COLUMNS)
+    l, r = diff(spark_rows(got, READING_COLUMNS), spark_rows(want, READING_COLUMNS))
+    assert not l and not r
+    assert got.count() == 1 + 39 + 2
+    reasons = {(r["sensor_id"], r["seq"]): r["reject_reason"] for r in job.rejects().collect()}
+    assert reasons == {("node-a.csv", 2): "missing", ("node-a.csv", 4): "malformed",
+                       ("node-a.csv", 5): "negative", ("node-c.csv", 2): "missing",
+                       ("node-c.csv", 3): "malformed"}
