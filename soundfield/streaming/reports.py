@@ -169,7 +169,11 @@ class ReportStream:
         lo, hi = _ts_lit(old_wm), _ts_lit(new_wm)
         # readings whose instant the watermark just passed: their peaks are final
         closing = _between(readings, old_wm, new_wm)
-        peaks = R.peak_noise(closing.drop("batch", "date"))
+        # stored readings are already unique per (lat, lon, db, ts): the seen-set
+        # removes repeats, and a repeat arriving after its entry expired is late
+        events = R.flatten_pois(closing.select("lat", "lon", "db", "ts", "exceeded", "noise_level",
+                                               "time_of_day", "pois"))
+        peaks = R.peaks_from_events(events)
         S.write_batch(peaks.withColumn("date", utc_date(F.col("ts"))), self.root, "peaks", batch_id,
                       partition_by="date")
         all_peaks = S.read_batches(spark, self.root, "peaks")
