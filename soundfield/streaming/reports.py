@@ -196,10 +196,9 @@ class ReportStream:
         loudest = R.loudest_places(recent, newest, self.lookback, self.top_k)
         S.write_batch(loudest, self.root, "loudest", batch_id)
         latest = R.last_exceedance(peaks, ["poi_id", "poi_name"])
-        earlier = S.read_batches(spark, self.root, "place_snapshot", before=batch_id)
-        if earlier is not None:
-            newest_batch = earlier.agg(F.max("batch")).first()[0]
-            prior = earlier.filter(F.col("batch") == newest_batch).drop("batch")
+        newest_batch = S.latest_batch(spark, self.root, "place_snapshot", batch_id)
+        if newest_batch is not None:
+            prior = S.read_batches(spark, self.root, "place_snapshot", only=newest_batch)
             latest = (prior.unionByName(latest).groupBy("poi_id", "poi_name")
                       .agg(F.max(F.struct("last_ts", "db")).alias("_l"))
                       .select("poi_id", "poi_name", "_l.last_ts", "_l.db"))

@@ -53,13 +53,25 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     return df
 
 
+def latest_batch(spark: SparkSession, root: str, name: str, before: int) -> int | None:
+    """Id of the newest batch of ``name`` before ``before``. Batch ids follow
+    one another, so the batch just before is looked up directly; only when it
+    wrote nothing are all batch folders listed."""
+    if before > 0 and _exists(spark, batch_path(root, name, before - 1)):
+        return before - 1
+    df = read_batches(spark, root, name, before=before)
+    if df is None or "batch" not in df.columns:
+        return None
+    return df.agg(F.max("batch")).first()[0]
+
+
 def last_progress(spark: SparkSession, root: str, before: int) -> dict | None:
     """The progress row of the newest committed batch before ``before``."""
-    df = read_batches(spark, root, "progress", before=before)
-    if df is None:
+    newest = latest_batch(spark, root, "progress", before)
+    if newest is None:
         return None
-    row = df.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return row[0].asDict() if row else None
+    rows = read_batches(spark, root, "progress", schema=PROGRESS, only=newest).limit(1).collect()
+    return rows[0].asDict() if rows else None
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
