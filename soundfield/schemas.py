@@ -87,6 +87,11 @@ _REPORT_HEAD = [
 ]
 _MEAN = [T.StructField("avg_db", T.DoubleType()), T.StructField("n_peaks", T.LongType())]
 
+#: One row of the peak view.
+PEAK_VIEW = T.StructType(_REPORT_HEAD + [
+    T.StructField("exceeded", T.BooleanType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("peak_db", T.DoubleType()), T.StructField("n_events", T.LongType()),
+])
 HOURLY_REPORT = T.StructType(_REPORT_HEAD + [
     T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType())] + _MEAN)
 DAILY_REPORT = T.StructType(_REPORT_HEAD + [T.StructField("date", T.DateType())] + _MEAN)

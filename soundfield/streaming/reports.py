@@ -27,16 +27,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from soundfield.functions.calendar import iso_week, iso_year, utc_date, utc_hour
 from soundfield.operators import reports as R
 from soundfield.operators import wire as W
 from soundfield.operators.frames import max_before
-from soundfield.schemas import ARRIVAL_ORDER, PLACE, READING_IDENTITY, REPORT_KEY
+from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, PLACE, READING_IDENTITY, REPORT_KEY
 from soundfield.streaming import state as S
 
 DEFAULT_DELAY_SECONDS = 60
 _FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+#: Stored peaks as read back: the peak view with its date and batch folders.
+_STORED_PEAKS = T.StructType(PEAK_VIEW.fields + [T.StructField("date", T.DateType()),
+                                                  T.StructField("batch", T.IntegerType())])
 
 #: Window kinds: length in seconds, or 'iso_week' for Monday-aligned weeks.
 WINDOWS = {"hourly": 3600, "daily": 86400, "weekly": "iso_week"}
@@ -83,6 +87,13 @@ def _between(df: DataFrame, start, end) -> DataFrame:
     return df
 
 
+def _day(value) -> dt.date | None:
+    """UTC date of a bound for date-folder pruning; None for an open bound."""
+    if value is None or value.year >= 9999:
+        return None
+    return value.astimezone(dt.timezone.utc).date()
+
+
 def _ts_lit(value) -> F.Column:
     """Timestamp literal of a datetime; naive values are local wall-clock time,
     as PySpark returns collected timestamps."""
@@ -143,11 +154,16 @@ class ReportStream:
         first = R.dedupe_readings(kept).drop("copies")
         seen = S.read_batches(spark, self.root, "seen", only=prev["batch_id"]) if prev else None
         fresh = first if seen is None else first.join(seen.select(*READING_IDENTITY), READING_IDENTITY, "left_anti")
-        S.write_batch(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id,
-                      partition_by="date")
-
-        fresh_keys = S.read_batches(spark, self.root, "readings", only=batch_id).select(*READING_IDENTITY)
-        next_seen = fresh_keys if seen is None else seen.select(*READING_IDENTITY).unionByName(fresh_keys)
+        S.write_dated(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id)
+
+        # fresh readings are not late, so none lies before the previous watermark
+        stored = S.read_dated(spark, self.root, "readings", _day(old_wm), None, batch_id=batch_id)
+        fresh_keys = stored.select(*READING_IDENTITY) if stored is not None else None
+        next_seen = seen.select(*READING_IDENTITY) if seen is not None else None
+        if fresh_keys is not None:
+            next_seen = fresh_keys if next_seen is None else next_seen.unionByName(fresh_keys)
+        if next_seen is None:
+            next_seen = first.select(*READING_IDENTITY).where(F.lit(False))
         if new_wm is not None:
             next_seen = next_seen.filter(F.col("ts") >= _ts_lit(new_wm))
         S.write_batch(next_seen, self.root, "seen", batch_id)
@@ -163,36 +179,40 @@ class ReportStream:
         spark = self.spark
         if new_wm is None:
             return
-        readings = S.read_batches(spark, self.root, "readings")
-        if readings is None:
-            return
         lo, hi = _ts_lit(old_wm), _ts_lit(new_wm)
         # readings whose instant the watermark just passed: their peaks are final
-        closing = _between(readings, old_wm, new_wm)
-        # stored readings are already unique per (lat, lon, db, ts): the seen-set
-        # removes repeats, and a repeat arriving after its entry expired is late
-        events = R.flatten_pois(closing.select("lat", "lon", "db", "ts", "exceeded", "noise_level",
-                                               "time_of_day", "pois"))
-        peaks = R.peaks_from_events(events)
-        S.write_batch(peaks.withColumn("date", utc_date(F.col("ts"))), self.root, "peaks", batch_id,
-                      partition_by="date")
-        all_peaks = S.read_batches(spark, self.root, "peaks")
+        readings = S.read_dated(spark, self.root, "readings", _day(old_wm), _day(new_wm))
+        if readings is not None:
+            closing = _between(readings, old_wm, new_wm)
+            # stored readings are already unique per (lat, lon, db, ts): the seen-set
+            # removes repeats, and a repeat arriving after its entry expired is late
+            events = R.flatten_pois(closing.select("lat", "lon", "db", "ts", "exceeded", "noise_level",
+                                                   "time_of_day", "pois"))
+            peaks = R.peaks_from_events(events)
+            S.write_dated(peaks.withColumn("date", utc_date(F.col("ts"))), self.root, "peaks", batch_id)
         for kind in WINDOWS:
             # only windows ending in (old_wm, new_wm] close now; their peaks lie
             # at most one window length before the new watermark
             since = None if old_wm is None else old_wm - dt.timedelta(seconds=_WINDOW_SECONDS[kind])
-            closed = window_report(_between(all_peaks, since, new_wm).drop("batch", "date"), kind)
+            window_peaks = self._peaks(_day(since), _day(new_wm))
+            closed = window_report(_between(window_peaks, since, new_wm).drop("batch", "date"), kind)
             closed = closed.filter(F.col("window_end") <= hi)
             if old_wm is not None:
                 closed = closed.filter(F.col("window_end") > lo)
             S.write_batch(closed, self.root, kind, batch_id)
-        self._snapshots(batch_id, newest)
+        self._snapshots(batch_id, old_wm, new_wm, newest)
+
+    def _peaks(self, first, last, batch_id: int | None = None) -> DataFrame:
+        """Stored peaks of the dates ``[first, last]`` (of one batch), or none."""
+        peaks = S.read_dated(self.spark, self.root, "peaks", first, last, batch_id=batch_id)
+        return peaks if peaks is not None else self.spark.createDataFrame([], _STORED_PEAKS)
 
-    def _snapshots(self, batch_id: int, newest) -> None:
+    def _snapshots(self, batch_id: int, old_wm, new_wm, newest) -> None:
         spark = self.spark
-        peaks = S.read_batches(spark, self.root, "peaks", only=batch_id).drop("date")
-        recent = _between(S.read_batches(spark, self.root, "peaks"),
-                          newest - _duration(self.lookback), None).drop("batch", "date")
+        # the peaks this batch finalised lie between the two watermarks
+        peaks = self._peaks(_day(old_wm), _day(new_wm), batch_id).drop("batch", "date")
+        since = newest - _duration(self.lookback)
+        recent = _between(self._peaks(_day(since), None), since, None).drop("batch", "date")
         loudest = R.loudest_places(recent, newest, self.lookback, self.top_k)
         S.write_batch(loudest, self.root, "loudest", batch_id)
         latest = R.last_exceedance(peaks, ["poi_id", "poi_name"])

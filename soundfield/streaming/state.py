@@ -7,6 +7,7 @@ before it, so retrying a batch (same id) recomputes from the same state.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,52 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     return df
 
 
+def write_dated(df: DataFrame, root: str, name: str, batch_id: int, date_col: str = "date") -> str:
+    """Write one batch of a date-first table, ``<root>/<name>/date=<d>/batch=<id>``.
+    Dynamic partition overwrite replaces exactly the partitions of this batch,
+    so a retried batch rewrites its own rows and no other."""
+    folder = f"{root.rstrip('/')}/{name}"
+    (df.withColumn("batch", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col, "batch").parquet(folder))
+    return folder
+
+
+def _child_dirs(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+
+def read_dated(spark: SparkSession, root: str, name: str, first: dt.date | None = None,
+               last: dt.date | None = None, batch_id: int | None = None) -> DataFrame | None:
+    """Rows of a date-first table from the date folders in ``[first, last]``
+    (either bound may be open), optionally of one batch only, with ``date`` and
+    ``batch`` columns. Only the matching date folders are listed and read, so
+    the cost follows the dates asked for, not the age of the table. None when
+    no folder matches."""
+    folder = f"{root.rstrip('/')}/{name}"
+    if not _exists(spark, folder):
+        return None
+    paths = []
+    for child in _child_dirs(spark, folder):
+        if not child.startswith("date="):
+            continue
+        day = dt.date.fromisoformat(child[len("date="):])
+        if (first is None or day >= first) and (last is None or day <= last):
+            sub = f"{folder}/{child}"
+            if batch_id is not None:
+                sub = f"{sub}/batch={int(batch_id)}"
+                if not _exists(spark, sub):
+                    continue
+            paths.append(sub)
+    if not paths:
+        return None
+    df = spark.read.option("basePath", folder).parquet(*paths)
+    return df.filter(F.col("batch") == int(batch_id)) if batch_id is not None else df
+
+
 def latest_batch(spark: SparkSession, root: str, name: str, before: int) -> int | None:
     """Id of the newest batch of ``name`` before ``before``. Batch ids follow
     one another, so the batch just before is looked up directly; only when it
