@@ -14,6 +14,7 @@ from soundfield.plans import gateway, outputs, topic
 from soundfield.plans import inputs as I
 from soundfield.schemas import DAILY_REPORT
 from soundfield.sources import results as S
+from soundfield.streaming import state as ST
 from tests.conftest import data_root
 
 UTC = dt.timezone.utc
@@ -94,3 +95,19 @@ def test_write_rejects_plus_valid_equals_input(spark):
     rejects = gateway.write_rejects(spark, root)
     total = I.table(spark, root, "gateway_messages").count()
     assert rejects.count() + I.valid_messages(spark, root).count() == total
+
+
+def test_date_first_batches_retry_and_prune(spark):
+    root = _scratch()
+    rows = [(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (3, dt.date(2026, 1, 2))]
+    df = spark.createDataFrame(rows, "v int, date date")
+    ST.write_dated(df, root, "t", 0)
+    ST.write_dated(df, root, "t", 0)  # a retried batch replaces its own rows
+    ST.write_dated(spark.createDataFrame([(4, dt.date(2026, 1, 3))], "v int, date date"), root, "t", 1)
+    everything = ST.read_dated(spark, root, "t")
+    assert sorted(r["v"] for r in everything.collect()) == [1, 2, 3, 4]
+    second_day = ST.read_dated(spark, root, "t", dt.date(2026, 1, 2), dt.date(2026, 1, 2))
+    assert sorted(r["v"] for r in second_day.collect()) == [2, 3]
+    later = ST.read_dated(spark, root, "t", dt.date(2026, 1, 2), None, batch_id=1)
+    assert [(r["v"], r["batch"]) for r in later.collect()] == [(4, 1)]
+    assert ST.read_dated(spark, root, "t", dt.date(2026, 2, 1), None) is None
