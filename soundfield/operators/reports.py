@@ -247,3 +247,23 @@ def exceedance_streaks(peaks: DataFrame) -> DataFrame:
             .select(*week, F.col("_best._len").alias("longest_streak_hours"),
                     F.timestamp_seconds(-F.col("_best._neg_first") * F.lit(3600)).alias("streak_start"),
                     "exceeded_hours", "streaks"))
+
+
+def place_coverage(peaks: DataFrame, places: DataFrame) -> DataFrame:
+    """Per place of the lookup table (``poi_id, poi_name, poi_lat, poi_lon``):
+    the first and last peak instant, the UTC days with at least one peak and the
+    number of peaks. Places never observed are kept, with no instants and zero
+    counts, so gaps in sensor coverage show up. Peaks are reduced map-side to
+    one row per place and day and then per place, so the join meets at most one
+    row per place on either side; the fallback place, absent from the table,
+    drops out."""
+    ts = F.col("ts")
+    daily = (peaks.withColumn("date", utc_date(ts)).groupBy("poi_id", "date")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last")))
+    per_place = daily.groupBy("poi_id").agg(
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
+        F.count(F.lit(1)).alias("days_observed"), F.sum("_n").alias("n_peaks"))
+    return (places.select(*PLACE).join(per_place, "poi_id", "left")
+            .select(*PLACE, "first_seen", "last_seen",
+                    F.coalesce(F.col("days_observed"), F.lit(0)).cast("bigint").alias("days_observed"),
+                    F.coalesce(F.col("n_peaks"), F.lit(0)).cast("bigint").alias("n_peaks")))

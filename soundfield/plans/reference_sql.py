@@ -621,6 +621,14 @@ SELECT {_P}, iso_year, iso_week, CAST(max(len) AS BIGINT) AS longest_streak_hour
 FROM ranked GROUP BY {_P}, iso_year, iso_week
 """
 
+PLACE_COVERAGE_SQL = f"""
+SELECT p.poi_id, p.poi_name, p.poi_lat, p.poi_lon, min(k.ts) AS first_seen, max(k.ts) AS last_seen,
+       CAST(count(DISTINCT CAST(k.ts AS DATE)) AS BIGINT) AS days_observed,
+       CAST(count(k.ts) AS BIGINT) AS n_peaks
+FROM ({LOAD_POIS_SQL}) p LEFT JOIN ({PEAKS_SQL}) k ON k.poi_id = p.poi_id
+GROUP BY p.poi_id, p.poi_name, p.poi_lat, p.poi_lon
+"""
+
 SENSOR_LONGEST_GAP_SQL = f"""
 SELECT sensor_id, CAST(ts AS DATE) AS date, max(gap_s) AS longest_gap_s, count(*) AS gaps
 FROM (SELECT sensor_id, ts,
@@ -719,6 +727,7 @@ _REFERENCE_SQL = {
     "place_hourly_energy_average": PLACE_HOURLY_ENERGY_AVERAGE_SQL,
     "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
     "place_exceedance_streaks": PLACE_EXCEEDANCE_STREAKS_SQL,
+    "place_coverage": PLACE_COVERAGE_SQL,
     "dashboard_feed": DASHBOARD_FEED_SQL,
     "latest_series": LATEST_SERIES_SQL,
     "stream_watermark": STREAM_WATERMARK_SQL,

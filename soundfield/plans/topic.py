@@ -185,6 +185,11 @@ def place_hourly_energy_average(spark: SparkSession, root: str) -> DataFrame:
     return R.place_hourly_energy_average(peaks(spark, root))
 
 
+def place_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """When and how often each known place was observed, never-observed places included."""
+    return R.place_coverage(peaks(spark, root), I.pois(spark, root))
+
+
 def place_exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per place and ISO week, the longest run of consecutive exceeding hours."""
     return R.exceedance_streaks(peaks(spark, root))
