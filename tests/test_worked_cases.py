@@ -190,3 +190,23 @@ def test_exceedance_streaks_cut_at_weeks_and_ties(spark):
         (1, 2): (2, start + 2 * hour, 4, 3),
         (2, 2): (1, start + 10 * hour, 1, 1),
     }
+
+
+def test_place_coverage_keeps_unobserved_places(spark):
+    places = spark.createDataFrame([(1, "a", 1.0, 2.0), (2, None, 3.0, 4.0), (3, "never", 5.0, 6.0)],
+                                   "poi_id bigint, poi_name string, poi_lat double, poi_lon double")
+    day = dt.datetime(2026, 1, 1, 23, 30, tzinfo=UTC)
+    # peaks of place 1 on two UTC days (one day twice), of the nameless place 2
+    # once, and of place 9, which the place table does not hold
+    peaks = spark.createDataFrame(
+        [(1, "a", day), (1, "a", day + dt.timedelta(minutes=10)), (1, "a renamed", day + dt.timedelta(hours=1)),
+         (2, None, day), (9, "gone", day)],
+        "poi_id bigint, poi_name string, ts timestamp")
+    out = {r["poi_id"]: (r["poi_name"], r["first_seen"] and r["first_seen"].astimezone(UTC),
+                         r["last_seen"] and r["last_seen"].astimezone(UTC), r["days_observed"], r["n_peaks"])
+           for r in R.place_coverage(peaks, places).collect()}
+    assert out == {
+        1: ("a", day, day + dt.timedelta(hours=1), 2, 3),
+        2: (None, day, day, 1, 1),
+        3: ("never", None, None, 0, 0),
+    }
