@@ -30,3 +30,14 @@ def test_scan_prunes_columns(spark):
     root = data_root("sf0.001")
     plan = _plan(topic.classify_noise(spark, root))
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,kafka_value:string>" in plan
+
+
+def test_streak_window_is_bounded_by_week(spark):
+    # the run numbering sees at most one place-week (168 hours) per window
+    # partition, whatever share of the traffic one place carries
+    plan = _plan(topic.place_exceedance_streaks(spark, data_root("sf0.001")))
+    windows = [line for line in plan.splitlines() if line.strip().startswith(("Window ", "+- Window ", ":- Window "))]
+    assert windows
+    for line in windows:
+        partition_spec = line.split("], [")[-2]
+        assert "iso_year" in partition_spec and "iso_week" in partition_spec and "poi_id" in partition_spec
