@@ -54,7 +54,7 @@ def sensor_longest_gap(valid: DataFrame) -> DataFrame:
     msg_id``) in seconds, and how many gaps ended that day. Consecutive pairs
     come from the chunked frames of :mod:`soundfield.operators.frames`, so a
     sensor with a large share of the traffic is still split over many tasks."""
-    from soundfield.operators.frames import CHUNK, HALO, RN, chunked, frame_window, number_rows
+    from soundfield.operators.frames import HALO, chunked, frame_window, number_rows
     numbered = number_rows(valid.select("msg_id", "sensor_id", "seq", "ts"), ["sensor_id"],
                            ["ts", "seq", "msg_id"])
     framed = chunked(numbered, behind=1)

@@ -33,7 +33,7 @@ from soundfield.functions.calendar import iso_week, iso_year, utc_date, utc_hour
 from soundfield.operators import reports as R
 from soundfield.operators import wire as W
 from soundfield.operators.frames import max_before
-from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, PLACE, READING_IDENTITY, REPORT_KEY
+from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, READING_IDENTITY, REPORT_KEY
 from soundfield.streaming import state as S
 
 DEFAULT_DELAY_SECONDS = 60
