@@ -17,10 +17,10 @@ BLOCK_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SHINGLE_WORDS = 5
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -93,9 +93,9 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         at = to
 
 
-def words(block: Block, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document of every run of non-space bytes."""
-    solid = ~_SPACE[block.data]
+def words(block: Block, members: np.ndarray = ~SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of every run of member bytes, by default of those that are no white space."""
+    solid = members[block.data]
     edge = np.zeros(len(solid) + 1, bool)
     edge[block.starts] = True
     starts = solid.copy()
@@ -109,7 +109,7 @@ def words(block: Block, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.
 def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The hash (A-Z lower-cased) and the document of every word, in order."""
     start, end, doc = words(block)
-    return Substrings(_LOWER[block.data]).hash(start, end), doc
+    return Substrings(LOWER[block.data]).hash(start, end), doc
 
 
 def shingles(block: Block, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
