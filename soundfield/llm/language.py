@@ -43,9 +43,11 @@ class Frequencies:
     logs: np.ndarray
 
     @classmethod
-    def counted(cls, keys: np.ndarray, language: np.ndarray, languages: int, least: int) -> Frequencies:
-        known, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at * languages + language, minlength=len(known) * languages).reshape(-1, languages)
+    def counted(cls, parts: list[tuple[np.ndarray, np.ndarray]], languages: int, least: int) -> Frequencies:
+        """From keys and their counts in each language, gathered block by block."""
+        known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *[keys for keys, _ in parts]]), return_inverse=True)
+        counts = np.zeros((len(known), languages))
+        np.add.at(counts, at, np.concatenate([np.zeros((0, languages)), *[part for _, part in parts]]))
         frequent = counts.sum(1) >= least
         share = (counts + 0.1) / (counts.sum(0) + 0.1 * max(1, len(known)))
         return cls(known[frequent], np.log(share[frequent]))
@@ -59,6 +61,11 @@ class Frequencies:
         return known, at[known]
 
 
+def _tally(keys: np.ndarray, language: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    known, at = np.unique(keys, return_inverse=True)
+    return known, np.bincount(at * languages + language, minlength=len(known) * languages).reshape(-1, languages)
+
+
 def _grams(start: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The start of every n-gram of the words, and the word it is in."""
     count = np.maximum(end - start - size + 1, 0)
@@ -77,18 +84,17 @@ class LanguageModel:
         """Count the words and n-grams of ``sample(text, lang)``."""
         languages = sorted(set(sample["lang"].to_pylist()))
         label = np.array([languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
-        keys: dict[int, list] = {n: [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for n in (0, *GRAMS)}
+        parts: dict[int, list] = {n: [] for n in (0, *GRAMS)}
         for chunk in sample["text"].chunks:
             for block in blocks(chunk):
                 start, end, doc = words(block, _LETTERS)
                 text = Substrings(LOWER[block.data])
                 of = label[doc + block.first]
-                keys[0].append((text.hash(start, end), of))
+                parts[0].append(_tally(text.hash(start, end), of, len(languages)))
                 for n in GRAMS:
                     at, owner = _grams(start, end, n)
-                    keys[n].append((text.hash(at, at + n), of[owner]))
-        tables = {n: Frequencies.counted(*map(np.concatenate, zip(*found)), len(languages), LEAST_COUNT if n == 0 else 1)
-                  for n, found in keys.items()}
+                    parts[n].append(_tally(text.hash(at, at + n), of[owner], len(languages)))
+        tables = {n: Frequencies.counted(found, len(languages), LEAST_COUNT if n == 0 else 1) for n, found in parts.items()}
         return cls(languages, tables.pop(0), tables)
 
     def score(self, block: Block) -> np.ndarray:

@@ -33,11 +33,10 @@ from soundfield.llm.storage import read_table, store
 WINDOW, END_ID = 4096, 2
 #: Unused tokens of a window that are not worth cutting a document for.
 SLACK = 8
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
 
-#: White space may be added between a letter and a mark that white space follows: tokens end there anyway.
-_LOOSE_MARK = re.compile(r"(?<=[A-Za-z])([.,])(?=[ \n])")
-_BREAKS = str.maketrans("\n\t\r", "   ")
+#: White space may be added between a letter or digit and the marks that end a word: tokens end there anyway.
+_LAST_MARKS = re.compile(r"[!-&(-/:;=?@\[-`{}~](?<=[^\W_].)[!-&(-/:;=?@\[-`{}~]*(?=\s)")
 
 
 class WordTokens:
@@ -46,20 +45,33 @@ class WordTokens:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit integers."""
-        split = [_LOOSE_MARK.sub(r" \1", text).translate(_BREAKS).split(" ") for text in texts]
+        split = [_LAST_MARKS.sub(r" \g<0>", text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
         new = [*set().union(*split).difference(self.known)]
-        for at in range(0, len(new), 10_000):
-            part = new[at: at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        plain = [word for word in new if word.isalpha()]
+        for at in range(0, len(plain), 1000):
+            self._learn_together(plain[at: at + 1000])
+        new = [word for word in new if word not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words of letters in one go, if the tokenizer marks where each ends."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(words):
+            raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.known.update(zip(words, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+
 
 def _encoder(definition, end_id: int, window: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
