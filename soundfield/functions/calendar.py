@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86400
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def utc_date(ts: Column) -> Column:
@@ -40,8 +41,8 @@ def iso_week(date: Column) -> Column:
 
 
 def ts_from_epoch_ms(ms: Column) -> Column:
-    """Timestamp from epoch milliseconds."""
-    return F.timestamp_millis(ms)
+    """Timestamp from epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(F.lit(_FIRST_MS), F.lit(_LAST_MS)), F.timestamp_millis(ms))
 
 
 def epoch_ms(ts: Column) -> Column:

@@ -1,8 +1,8 @@
 """Enrichment: loudness band, time-of-day band and nearby places of a reading.
 
-* Loudness bands are a handful of rows; they are read once (with a hard cap on
-  their number) and compiled into one ``CASE WHEN`` expression, so classifying
-  needs no join at all.
+* Loudness bands are usually a handful of rows; they are then read once and
+  compiled into one ``CASE WHEN`` expression, so classifying needs no join at
+  all. More than ``MAX_BANDS`` of them are joined by whole decibel instead.
 * Time-of-day bands are expanded with Spark into an hour table of at most 24
   rows and joined by broadcast on the UTC hour.
 * Places are joined through a grid: each place is copied into the 3 x 3 cells
@@ -22,8 +22,10 @@ from soundfield.functions.calendar import utc_hour
 from soundfield.functions.geo import grid_cell
 from soundfield.schemas import DEFAULT_NOISE_LEVEL, DEFAULT_TIME_OF_DAY, POI_ARRAY, UNKNOWN_PLACE
 
-#: Most band rows that may be compiled into an expression.
+#: Most band rows that are compiled into an expression.
 MAX_BANDS = 256
+#: Levels beyond these share the bucket at the end.
+_LOWEST_DB, _HIGHEST_DB = -200, 400
 #: Largest candidate table, in estimated bytes, that is broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 #: Cells are this much wider than the search half-width so that floating-point
@@ -31,14 +33,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _CELL_MARGIN = 1.0 + 1e-9
 
 
-def noise_level_expr(bands: DataFrame, db: Column, default: str = DEFAULT_NOISE_LEVEL) -> Column:
-    """Label of the band with ``lo <= db <= hi``, the larger ``band_id`` winning on
+def noise_level_expr(bands: list, db: Column, default: str = DEFAULT_NOISE_LEVEL) -> Column:
+    """Label of the band row with ``lo <= db <= hi``, the larger ``band_id`` winning on
     shared endpoints, else ``default`` (which also catches negative levels)."""
-    rows = bands.select("band_id", "lo", "hi", "label").limit(MAX_BANDS + 1).collect()
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"more than {MAX_BANDS} loudness bands; refusing to compile them")
     expr = None
-    for row in sorted(rows, key=lambda r: r["band_id"], reverse=True):
+    for row in sorted(bands, key=lambda r: r["band_id"], reverse=True):
         if row["lo"] is None or row["hi"] is None:
             continue
         cond = (db >= F.lit(row["lo"])) & (db <= F.lit(row["hi"]))
@@ -46,10 +45,31 @@ def noise_level_expr(bands: DataFrame, db: Column, default: str = DEFAULT_NOISE_
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def _decibel(level: Column) -> Column:
+    """The bucket of a level: its whole decibel, within bounds."""
+    return F.floor(F.greatest(F.lit(_LOWEST_DB), F.least(F.lit(_HIGHEST_DB), level))).cast("int")
+
+
+def _classify_by_join(df: DataFrame, bands: DataFrame, default: str, db_col: str) -> DataFrame:
+    """The same labels from a band table of any size, grouped by the decibels that each band covers."""
+    buckets = (bands.where(F.col("lo") <= F.col("hi"))
+               .select(F.explode(F.sequence(_decibel(F.col("lo")), _decibel(F.col("hi")))).alias("_decibel"),
+                       F.struct("band_id", "lo", "hi", "label").alias("band"))
+               .groupBy("_decibel").agg(F.collect_list("band").alias("_bands")))
+    db = F.col(db_col)
+    holding = F.filter("_bands", lambda b: (db >= b["lo"]) & (db <= b["hi"]))
+    return (df.withColumn("_decibel", _decibel(db)).join(buckets, "_decibel", "left")
+            .withColumn("noise_level", F.coalesce(F.array_max(holding)["label"], F.lit(default)))
+            .drop("_decibel", "_bands"))
+
+
 def classify_noise(df: DataFrame, bands: DataFrame, default: str = DEFAULT_NOISE_LEVEL,
                    db_col: str = "db") -> DataFrame:
     """Add ``noise_level`` from the loudness band of ``db``."""
-    return df.withColumn("noise_level", noise_level_expr(bands, F.col(db_col), default))
+    few = bands.select("band_id", "lo", "hi", "label").limit(MAX_BANDS + 1).collect()
+    if len(few) > MAX_BANDS:
+        return _classify_by_join(df, bands, default, db_col)
+    return df.withColumn("noise_level", noise_level_expr(few, F.col(db_col), default))
 
 
 def hour_table(periods: DataFrame, wrap: bool = True) -> DataFrame:

@@ -20,15 +20,16 @@ from soundfield.functions.calendar import as_of_literal, iso_week, iso_year, utc
 from soundfield.schemas import ARRIVAL_ORDER, PEAK_KEY, PLACE, READING_IDENTITY, REPORT_KEY
 
 
-def dedupe_readings(readings: DataFrame, keep_order: list[str] | None = None) -> DataFrame:
+def dedupe_readings(readings: DataFrame, keep_order: list[str] | None = None,
+                    need_position: bool = True) -> DataFrame:
     """One row per distinct ``(lat, lon, db, ts)``; rows with a null in any of the
-    four are dropped. ``copies`` counts the collapsed records. The other fields
+    four are dropped (or only those without level or time). ``copies`` counts the collapsed records. The other fields
     come from the first record in ``keep_order`` (arrival order by default), so
     the choice is deterministic and equals what a stream keeps."""
     order = [c for c in (keep_order or ARRIVAL_ORDER) if c in readings.columns]
     payload = [c for c in readings.columns if c not in READING_IDENTITY]
-    clean = readings.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() &
-                            F.col("db").isNotNull() & F.col("ts").isNotNull())
+    needed = READING_IDENTITY if need_position else ["db", "ts"]
+    clean = readings.dropna(subset=needed)
     aggs = [F.count(F.lit(1)).alias("copies")]
     if payload:
         pick = F.struct(*order) if order else F.lit(0)
@@ -63,7 +64,7 @@ def peak_noise(enriched: DataFrame, extra_keys: list[str] | None = None) -> Data
     if extra:
         deduped = _dedupe_within(readings, extra)
     else:
-        deduped = dedupe_readings(readings)
+        deduped = dedupe_readings(readings, need_position=False)
     events = flatten_pois(deduped.select(*extra, "lat", "lon", "db", "ts", "exceeded",
                                          "noise_level", "time_of_day", "pois"))
     return peaks_from_events(events, extra)
@@ -72,8 +73,7 @@ def peak_noise(enriched: DataFrame, extra_keys: list[str] | None = None) -> Data
 def _dedupe_within(readings: DataFrame, extra: list[str]) -> DataFrame:
     order = [c for c in ARRIVAL_ORDER if c in readings.columns]
     payload = [c for c in readings.columns if c not in READING_IDENTITY + extra]
-    clean = readings.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return (clean.groupBy(*extra, *READING_IDENTITY)
+    return (readings.groupBy(*extra, *READING_IDENTITY)
             .agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_first"))
             .select(*extra, *READING_IDENTITY, "_first.*"))
 
@@ -172,7 +172,7 @@ def daily_exceedance_count(peaks: DataFrame) -> DataFrame:
 
 def band_distribution(readings: DataFrame) -> DataFrame:
     """Deduplicated readings per ISO week and band pair: count and mean level."""
-    deduped = dedupe_readings(readings)
+    deduped = dedupe_readings(readings, need_position=False)
     date = utc_date(F.col("ts"))
     return (deduped.withColumn("iso_year", iso_year(date)).withColumn("iso_week", iso_week(date))
             .groupBy("iso_year", "iso_week", "time_of_day", "noise_level")

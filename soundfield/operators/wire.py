@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from soundfield.functions.calendar import epoch_ms, ts_from_epoch_ms
 from soundfield.functions.geo import locality_key
 from soundfield.functions.numeric import parse_decimal_text, parse_flag, parse_integer_text
-from soundfield.schemas import CORRUPT, ENRICHED_WIRE, READING_WIRE, SENSOR_WIRE
+from soundfield.schemas import CORRUPT, ENRICHED_WIRE, READING_WIRE, SENSOR_NUMBERS, SENSOR_WIRE
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
@@ -39,7 +39,7 @@ def decode_sensor_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> D
     """Parse gateway MQTT payloads into typed sensor fields.
 
     Input: ``msg_id, received_at, payload``. One row out per row in. Field names
-    match exactly. ``db`` is Noise as a number or as text that reads fully as a
+    match exactly. Sequence numbers and coordinates must be JSON numbers; ``db`` is Noise as a number or as text that reads fully as a
     number. ``malformed`` marks a payload that is not a complete JSON object, or
     a Noise that is present, not null, not empty and still not a number.
     Messages carry no time, so ``ts`` is the arrival time. Columns named in
@@ -47,17 +47,18 @@ def decode_sensor_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> D
     """
     p = _parse(F.col("payload"), SENSOR_WIRE)
     extra = [c for c in keep if c not in ("msg_id", "received_at")]
-    parsed = messages.select("msg_id", "received_at", *extra, p.alias("p"))
+    numbers = F.from_json("payload", SENSOR_NUMBERS, {"mode": "PERMISSIVE"})
+    parsed = messages.select("msg_id", "received_at", *extra, p.alias("p"), F.explode(F.array(numbers)).alias("n"))
     noise = F.col("p")["Noise"]
     db = parse_decimal_text(noise)
     ok = _readable(F.col("p"))
     return parsed.select(
         F.col("msg_id"),
         F.col("p")["Node_ID"].alias("sensor_id"),
-        parse_integer_text(F.col("p")["Seq #"]).alias("seq"),
+        F.when(ok, F.col("n")["Seq #"]).alias("seq"),
         F.col("received_at").alias("ts"),
-        parse_decimal_text(F.col("p")["Latitude"]).alias("lat"),
-        parse_decimal_text(F.col("p")["Longitude"]).alias("lon"),
+        F.when(ok, F.col("n")["Latitude"]).alias("lat"),
+        F.when(ok, F.col("n")["Longitude"]).alias("lon"),
         db.alias("db"),
         F.col("p")["Def Route"].alias("route"),
         (~F.coalesce(ok, F.lit(False)) |
@@ -70,16 +71,16 @@ def stamp_event_time(records: DataFrame) -> DataFrame:
     """Give each readable reading record an event time.
 
     The record's own ``timestamp`` (epoch ms, number or decimal text) wins; when
-    it is missing the arrival time ``kafka_ts`` stands in, never the wall clock,
+    it is missing or out of range the arrival time ``kafka_ts`` stands in, never the wall clock,
     so replays agree. Records whose value is not a JSON object are left out.
     """
     p = _parse(F.col("kafka_value"), READING_WIRE)
     parsed = records.select("kafka_partition", "kafka_offset", "kafka_ts", p.alias("p"))
-    event_ms = parse_integer_text(F.col("p")["timestamp"])
+    event_ts = ts_from_epoch_ms(parse_integer_text(F.col("p")["timestamp"]))
     return (parsed.filter(_readable(F.col("p")))
             .select("kafka_partition", "kafka_offset",
-                    F.coalesce(ts_from_epoch_ms(event_ms), F.col("kafka_ts")).alias("ts"),
-                    F.when(event_ms.isNotNull(), F.lit("record"))
+                    F.coalesce(event_ts, F.col("kafka_ts")).alias("ts"),
+                    F.when(event_ts.isNotNull(), F.lit("record"))
                      .otherwise(F.lit("arrival")).alias("stamped_from")))
 
 
@@ -133,6 +134,13 @@ def encode_readings(readings: DataFrame, id_cols: list[str] | tuple[str, ...] =
     )
 
 
+def _place(place: Column) -> Column:
+    """A place read from text fields, so that quoted numbers count; a null element stays null."""
+    typed = F.struct(parse_integer_text(place["id"]).alias("id"), parse_decimal_text(place["lat"]).alias("lat"),
+                     parse_decimal_text(place["lon"]).alias("lon"), place["name"].alias("name"))
+    return F.when(place.isNotNull(), typed)
+
+
 def decode_enriched(records: DataFrame) -> DataFrame:
     """Parse enriched topic records into typed readings with their place list.
 
@@ -148,7 +156,7 @@ def decode_enriched(records: DataFrame) -> DataFrame:
         parse_decimal_text(F.col("p")["db"]).alias("db"),
         parse_flag(F.col("p")["exceeded"]).alias("exceeded"),
         ts_from_epoch_ms(parse_integer_text(F.col("p")["timestamp"])).alias("ts"),
-        F.col("p")["pointOfInterest"].alias("pois"),
+        F.transform(F.col("p")["pointOfInterest"], _place).alias("pois"),
         F.col("p")["noiseLevel"].alias("noise_level"),
         F.col("p")["timeOfTheDay"].alias("time_of_day"),
     )

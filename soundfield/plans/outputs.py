@@ -18,10 +18,11 @@ from soundfield.plans import gateway as G
 from soundfield.plans import inputs as I
 from soundfield.plans import topic as TQ
 from soundfield.plans import traces as TR
-from soundfield.schemas import DAILY_REPORT, HOURLY_REPORT, LOUDEST_REPORT, QUIET_REPORT, WEEKLY_REPORT
+from soundfield.schemas import DAILY_REPORT, HOURLY_REPORT, LOUDEST_REPORT, QUIET_REPORT, TOPIC_RECORD, WEEKLY_REPORT
 from soundfield.session import new_work_dir
 from soundfield.sources import results as S
 from soundfield.sources import topic as TP
+from soundfield.sources.tables import stream_table
 
 #: The ISO week rebuilt by the backfill query.
 BACKFILL_FIRST = dt.date(2025, 12, 29)
@@ -156,7 +157,7 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Stream the enriched topic replay from the earliest record into a file
     sink (exactly once through the checkpoint) and return what it consumed."""
     work = new_work_dir(spark, "read-topic")
-    stream = TP.read_topic(spark, root, file_glob="enriched_records.parquet")
+    stream = stream_table(spark, root, "enriched_records", TOPIC_RECORD)
     raw = stream.select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),
                         F.col("kafka_ts").alias("timestamp"), F.col("kafka_key").alias("key"),
                         F.col("kafka_value").alias("value"))

@@ -12,31 +12,23 @@ from soundfield.operators import wire as W
 from soundfield.plans import inputs as I
 from soundfield.plans import outputs as O
 from soundfield.plans import topic as TQ
-from soundfield.schemas import ENTITY_POSITION, GATEWAY_MESSAGE, REPORT_KEY, TRACE_LINE
+from soundfield.schemas import ENTITY_POSITION, GATEWAY_MESSAGE, REPORT_KEY, TOPIC_RECORD, TRACE_LINE
 from soundfield.session import new_work_dir
 from soundfield.sources import topic as TP
+from soundfield.sources.tables import stream_table
 from soundfield.streaming import condition as SC
 from soundfield.streaming.exposure import ExposureStream
 from soundfield.streaming.reports import ReportStream, run_report_stream
 from soundfield.streaming.traces import run_trace_stream
 
 
-def _table_stream(spark: SparkSession, root: str, name: str, schema=None, max_files: int | None = None):
-    reader = spark.readStream.option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
-
-
 def report_stream(spark: SparkSession, root: str, source_root: str | None = None,
                   max_files: int | None = None) -> ReportStream:
     """Run the report stream over the enriched topic replay in ``source_root``
     (default: the table folder ``root``) to completion."""
     work = new_work_dir(spark, "report-stream")
-    source = TP.read_topic(spark, source_root or root, max_files_per_trigger=max_files,
-                           file_glob=None if source_root else "enriched_records.parquet")
+    source = (TP.read_topic(spark, source_root, max_files_per_trigger=max_files) if source_root
+              else stream_table(spark, root, "enriched_records", TOPIC_RECORD, max_files))
     return run_report_stream(spark, source, f"{work}/out", f"{work}/checkpoint")
 
 
@@ -87,7 +79,7 @@ def stream_enrich(spark: SparkSession, root: str, live_dimensions: bool = False)
     """Enrich the reading topic continuously; each micro-batch is enriched and
     published on its own (no state between records)."""
     work = new_work_dir(spark, "enrich-stream")
-    source = TP.read_topic(spark, root, file_glob="reading_records.parquet")
+    source = stream_table(spark, root, "reading_records", TOPIC_RECORD)
     fixed = None if live_dimensions else (I.pois(spark, root), I.noise_bands(spark, root),
                                           I.day_periods(spark, root))
 
@@ -117,7 +109,7 @@ def stream_enrich_live_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def stream_condition(spark: SparkSession, root: str) -> DataFrame:
     """Repair and smooth gateway messages continuously, per sensor."""
     work = new_work_dir(spark, "condition-stream")
-    messages = _table_stream(spark, root, "gateway_messages", GATEWAY_MESSAGE)
+    messages = stream_table(spark, root, "gateway_messages", GATEWAY_MESSAGE)
     valid = (CO.validate_readings(W.decode_sensor_messages(messages))
              .filter(F.col("reject_reason").isNull()))
     query = (SC.stream_condition(valid).writeStream.format("parquet").outputMode("append")
@@ -131,7 +123,7 @@ def stream_exposure_feed(spark: SparkSession, root: str) -> DataFrame:
     """Exposure readings published as simulation ticks arrive."""
     work = new_work_dir(spark, "exposure-stream")
     job = ExposureStream(spark, f"{work}/out", I.regions(spark, root))
-    positions = _table_stream(spark, root, "entity_positions", ENTITY_POSITION)
+    positions = stream_table(spark, root, "entity_positions", ENTITY_POSITION)
     query = (positions.writeStream.foreachBatch(lambda df, bid: job.process(df, bid))
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
@@ -142,6 +134,6 @@ def stream_trace_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Trace lines ingested continuously: every micro-batch is read and judged,
     its rejected lines kept apart by reason and its valid readings stored."""
     work = new_work_dir(spark, "trace-stream")
-    lines = _table_stream(spark, root, "trace_lines", TRACE_LINE)
+    lines = stream_table(spark, root, "trace_lines", TRACE_LINE)
     job = run_trace_stream(spark, lines, f"{work}/out", f"{work}/checkpoint")
     return job.readings().select("sensor_id", "seq", "ts", "lat", "lon", "db")

@@ -65,16 +65,20 @@ def _text_fields(names: list[str]) -> T.StructType:
 #: Sensor payload fields read as text; numbers are parsed afterwards so that
 #: quoted numbers and junk can be told apart without failing the record.
 SENSOR_WIRE = _text_fields(["Node_ID", "Seq #", "Latitude", "Longitude", "Noise", "Def Route"])
+#: The fields of a sensor message that count only as JSON numbers.
+SENSOR_NUMBERS = T.StructType([T.StructField("Seq #", T.LongType()), T.StructField("Latitude", T.DoubleType()),
+                               T.StructField("Longitude", T.DoubleType())])
 #: Reading record of either producer dialect, fields as text.
 READING_WIRE = _text_fields(["x", "y", "value", "exceeded", "timestamp"])
-#: Enriched record; the place list is typed.
+#: Enriched record, fields as text, those of its places too.
 ENRICHED_WIRE = T.StructType([
     T.StructField("latitude", T.StringType()),
     T.StructField("longitude", T.StringType()),
     T.StructField("db", T.StringType()),
     T.StructField("exceeded", T.StringType()),
     T.StructField("timestamp", T.StringType()),
-    T.StructField("pointOfInterest", POI_ARRAY),
+    T.StructField("pointOfInterest", T.ArrayType(T.StructType(
+        [T.StructField(name, T.StringType()) for name in ("id", "lat", "lon", "name")]))),
     T.StructField("noiseLevel", T.StringType()),
     T.StructField("timeOfTheDay", T.StringType()),
     T.StructField(CORRUPT, T.StringType()),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from soundfield.functions.numeric import parse_decimal_text, parse_integer_text
+from soundfield.session import file_status
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
@@ -113,3 +114,19 @@ def region_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.option("wholetext", "true").text(folder)
     return files.select(F.xxhash64(F.col("_metadata.file_path")).alias("config_id"),
                         F.col("value").alias("body"))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` as a stream from its first record.
+
+    A table may be a folder of part files, whose additions are picked up, or a
+    single file, which a stream can only watch through the folder around it.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    status = file_status(spark, path)
+    if status is None or status.isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

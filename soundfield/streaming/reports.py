@@ -18,12 +18,16 @@ Per micro-batch (``foreachBatch``):
    per-place snapshot kept across batches.
 
 The result does not depend on where batch boundaries fall. When the input is
-finite, :func:`finish` closes all windows and writes the final snapshots.
+finite, :func:`finish` closes all windows and writes the final snapshots apart
+from the batches, so a stream that goes on later takes up where the last batch
+left off.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,11 +153,13 @@ class ReportStream:
         newest = max([t for t in (prev_newest, stats["newest"]) if t is not None], default=None)
         new_wm = newest - dt.timedelta(seconds=self.delay) if newest is not None else None
 
-        kept = marked.filter(~F.col("late") & F.col("lat").isNotNull() & F.col("lon").isNotNull() &
-                             F.col("db").isNotNull() & F.col("ts").isNotNull()).drop("late", "watermark")
-        first = R.dedupe_readings(kept).drop("copies")
+        kept = marked.filter(~F.col("late")).drop("late", "watermark")
+        first = R.dedupe_readings(kept, need_position=False).drop("copies")
         seen = S.read_batches(spark, self.root, "seen", only=prev["batch_id"]) if prev else None
-        fresh = first if seen is None else first.join(seen.select(*READING_IDENTITY), READING_IDENTITY, "left_anti")
+        fresh = first
+        if seen is not None:  # a missing position equals a missing position
+            same = reduce(and_, [first[c].eqNullSafe(seen[c]) for c in READING_IDENTITY])
+            fresh = first.join(seen, same, "left_anti")
         S.write_dated(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id)
 
         # fresh readings are not late, so none lies before the previous watermark
@@ -175,8 +181,9 @@ class ReportStream:
 
     # -- final peaks and reports -------------------------------------------
 
-    def _finalise(self, batch_id: int, old_wm, new_wm, newest) -> None:
-        spark = self.spark
+    def _finalise(self, batch_id: int, old_wm, new_wm, newest, out: str | None = None) -> None:
+        """Write what the new watermark makes final, by default among the batches."""
+        spark, out = self.spark, out or self.root
         if new_wm is None:
             return
         lo, hi = _ts_lit(old_wm), _ts_lit(new_wm)
@@ -189,32 +196,34 @@ class ReportStream:
             events = R.flatten_pois(closing.select("lat", "lon", "db", "ts", "exceeded", "noise_level",
                                                    "time_of_day", "pois"))
             peaks = R.peaks_from_events(events)
-            S.write_dated(peaks.withColumn("date", utc_date(F.col("ts"))), self.root, "peaks", batch_id)
+            S.write_dated(peaks.withColumn("date", utc_date(F.col("ts"))), out, "peaks", batch_id)
         for kind in WINDOWS:
             # only windows ending in (old_wm, new_wm] close now; their peaks lie
             # at most one window length before the new watermark
             since = None if old_wm is None else old_wm - dt.timedelta(seconds=_WINDOW_SECONDS[kind])
-            window_peaks = self._peaks(_day(since), _day(new_wm))
+            window_peaks = self._peaks(_day(since), _day(new_wm), out=out)
             closed = window_report(_between(window_peaks, since, new_wm).drop("batch", "date"), kind)
             closed = closed.filter(F.col("window_end") <= hi)
             if old_wm is not None:
                 closed = closed.filter(F.col("window_end") > lo)
-            S.write_batch(closed, self.root, kind, batch_id)
-        self._snapshots(batch_id, old_wm, new_wm, newest)
+            S.write_batch(closed, out, kind, batch_id)
+        self._snapshots(batch_id, old_wm, new_wm, newest, out)
 
-    def _peaks(self, first, last, batch_id: int | None = None) -> DataFrame:
-        """Stored peaks of the dates ``[first, last]`` (of one batch), or none."""
-        peaks = S.read_dated(self.spark, self.root, "peaks", first, last, batch_id=batch_id)
-        return peaks if peaks is not None else self.spark.createDataFrame([], _STORED_PEAKS)
+    def _peaks(self, first, last, batch_id: int | None = None, out: str | None = None) -> DataFrame:
+        """Stored peaks of the dates ``[first, last]`` (of one batch), those under ``out`` too, or none."""
+        found = [S.read_dated(self.spark, root, "peaks", first, last, batch_id=batch_id)
+                 for root in dict.fromkeys([self.root, out or self.root])]
+        return reduce(DataFrame.unionByName, [x for x in found if x is not None],
+                      self.spark.createDataFrame([], _STORED_PEAKS))
 
-    def _snapshots(self, batch_id: int, old_wm, new_wm, newest) -> None:
+    def _snapshots(self, batch_id: int, old_wm, new_wm, newest, out: str) -> None:
         spark = self.spark
         # the peaks this batch finalised lie between the two watermarks
-        peaks = self._peaks(_day(old_wm), _day(new_wm), batch_id).drop("batch", "date")
+        peaks = self._peaks(_day(old_wm), _day(new_wm), batch_id, out).drop("batch", "date")
         since = newest - _duration(self.lookback)
-        recent = _between(self._peaks(_day(since), None), since, None).drop("batch", "date")
+        recent = _between(self._peaks(_day(since), None, out=out), since, None).drop("batch", "date")
         loudest = R.loudest_places(recent, newest, self.lookback, self.top_k)
-        S.write_batch(loudest, self.root, "loudest", batch_id)
+        S.write_batch(loudest, out, "loudest", batch_id)
         latest = R.last_exceedance(peaks, ["poi_id", "poi_name"])
         newest_batch = S.latest_batch(spark, self.root, "place_snapshot", batch_id)
         if newest_batch is not None:
@@ -222,38 +231,43 @@ class ReportStream:
             latest = (prior.unionByName(latest).groupBy("poi_id", "poi_name")
                       .agg(F.max(F.struct("last_ts", "db")).alias("_l"))
                       .select("poi_id", "poi_name", "_l.last_ts", "_l.db"))
-        S.write_batch(latest, self.root, "place_snapshot", batch_id)
-        snapshot = S.read_batches(spark, self.root, "place_snapshot", only=batch_id)
+        S.write_batch(latest, out, "place_snapshot", batch_id)
+        snapshot = S.read_batches(spark, out, "place_snapshot", only=batch_id)
         as_of = _ts_lit(newest)
         quiet = (snapshot.filter(F.col("last_ts") <= as_of)
                  .orderBy(F.col("last_ts").asc(), F.col("poi_id").asc(), F.col("poi_name").asc_nulls_first())
                  .limit(1)
                  .select("poi_id", "poi_name", "db",
                          (F.unix_seconds(as_of) - F.unix_seconds(F.col("last_ts"))).alias("quiet_seconds")))
-        S.write_batch(quiet, self.root, "quiet", batch_id)
+        S.write_batch(quiet, out, "quiet", batch_id)
 
-    def finish(self) -> int:
-        """Close every window of a finite input as one more batch and write the
-        final snapshots; returns its batch id."""
-        spark = self.spark
-        prev = S.last_progress(spark, self.root, 1 << 62)
-        batch_id = (prev["batch_id"] + 1) if prev else 0
-        if prev is None or prev["watermark"] is None:
-            return batch_id
-        self._finalise(batch_id, prev["watermark"], _FAR_FUTURE, prev["newest_ts"])
-        S.commit(spark, self.root, batch_id, {"records": 0, "late": 0, "kept": 0,
-                                              "newest_ts": prev["newest_ts"], "watermark": _FAR_FUTURE})
-        return batch_id
+    def _closing(self) -> tuple[str, dict | None]:
+        """Where the closing rows belong that follow the newest committed batch, and its progress."""
+        prev = S.last_progress(self.spark, self.root, 1 << 62)
+        return f"{self.root}/closing/after={prev['batch_id'] if prev else -1}", prev
+
+    def finish(self) -> None:
+        """Close every window of a finite input and write the final snapshots.
+
+        Nothing is committed: later batches start from the last real one, and
+        rows written here count only until the next batch is committed.
+        """
+        out, prev = self._closing()
+        if prev and prev["watermark"]:
+            self._finalise(prev["batch_id"] + 1, prev["watermark"], _FAR_FUTURE, prev["newest_ts"], out)
 
     # -- reading the outputs -----------------------------------------------
 
-    def table(self, name: str) -> DataFrame:
-        df = S.read_batches(self.spark, self.root, name)
-        return df.drop("batch") if df is not None else None
+    def table(self, name: str) -> DataFrame | None:
+        found = [S.read_batches(self.spark, root, name) for root in (self.root, self._closing()[0])]
+        found = [df.drop("batch") for df in found if df is not None]
+        return reduce(DataFrame.unionByName, found) if found else None
 
     def snapshot(self, name: str) -> DataFrame:
-        """The snapshot written by the newest batch."""
-        df = S.read_batches(self.spark, self.root, name)
+        """The snapshot written last: when the input was finished, or else by the newest batch."""
+        df = S.read_batches(self.spark, self._closing()[0], name)
+        if df is None:
+            df = S.read_batches(self.spark, self.root, name)
         newest = df.agg(F.max("batch")).first()[0]
         return df.filter(F.col("batch") == newest).drop("batch")
 

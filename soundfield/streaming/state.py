@@ -8,12 +8,13 @@ before it, so retrying a batch (same id) recomputes from the same state.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soundfield.session import file_status
+
 PROGRESS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("records", T.LongType()),
@@ -29,11 +30,7 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return file_status(spark, path) is not None
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,

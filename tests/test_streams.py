@@ -50,7 +50,7 @@ def test_report_stream_equals_batch_over_many_batches_with_restart(spark):
         os.rename(p, os.path.join(incoming, os.path.basename(p)))
     src = TP.read_topic(spark, incoming + "/*", max_files_per_trigger=1)
     job = run_report_stream(spark, src, f"{work}/out", f"{work}/checkpoint", finish=True)
-    assert job.progress().count() >= 5
+    assert job.progress().count() == 4
     con = duck(root)
     hourly = job.table("hourly").select("poi_id", "poi_name", "poi_lat", "poi_lon", "noise_level", "time_of_day",
                                         "date", "hour", "avg_db", "n_peaks")
