@@ -170,7 +170,8 @@ class QualityModel:
         return out
 
     def score(self, block: Block) -> np.ndarray:
-        return self.network.probability(self.pool(block)) if self.network else np.full(block.docs, 0.5)
+        """Rounded, so that equal texts score alike wherever they stand in a block."""
+        return self.network.probability(self.pool(block)).round(9) if self.network else np.full(block.docs, 0.5)
 
 
 def _scorer(model):
