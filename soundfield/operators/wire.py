@@ -84,13 +84,14 @@ def stamp_event_time(records: DataFrame) -> DataFrame:
                      .otherwise(F.lit("arrival")).alias("stamped_from")))
 
 
-def decode_readings(records: DataFrame) -> DataFrame:
+def decode_readings(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse reading records of both producer dialects.
 
     Gateway dialect: compact, ``exceeded`` as text, ``timestamp`` a number.
     Simulator dialect: pretty-printed, ``exceeded`` a boolean, ``timestamp`` text.
     ``x`` is latitude, ``y`` longitude and ``value`` decibels. A value that is not
-    a complete JSON object gives nulls and ``malformed = true``.
+    a complete JSON object gives nulls and ``malformed = true``. Columns named in
+    ``keep`` are passed through unchanged.
     """
     p = _parse(F.col("kafka_value"), READING_WIRE)
     ok = F.coalesce(_readable(F.col("p")), F.lit(False))
@@ -99,7 +100,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
         return F.when(ok, expr)
 
     return records.select("kafka_partition", "kafka_offset", "kafka_ts", "kafka_key",
-                          p.alias("p")).select(
+                          *keep, p.alias("p")).select(
         "kafka_partition", "kafka_offset", "kafka_key",
         field(parse_decimal_text(F.col("p")["x"])).alias("lat"),
         field(parse_decimal_text(F.col("p")["y"])).alias("lon"),
@@ -107,7 +108,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
         field(parse_flag(F.col("p")["exceeded"])).alias("exceeded"),
         field(ts_from_epoch_ms(parse_integer_text(F.col("p")["timestamp"]))).alias("ts"),
         (~ok).alias("malformed"),
-        "kafka_ts",
+        "kafka_ts", *keep,
     )
 
 
@@ -134,6 +135,13 @@ def encode_readings(readings: DataFrame, id_cols: list[str] | tuple[str, ...] =
     )
 
 
+def gateway_records(readings: DataFrame) -> DataFrame:
+    """Keyed gateway readings as records to publish, identified by their message."""
+    value = reading_value(F.col("lat"), F.col("lon"), F.col("db"), F.col("exceeded"), F.col("ts"))
+    return readings.select(F.lit(None).cast("int").alias("source_partition"), F.col("msg_id").alias("source_offset"),
+                           "key", value.alias("value"))
+
+
 def _place(place: Column) -> Column:
     """A place read from text fields, so that quoted numbers count; a null element stays null."""
     typed = F.struct(parse_integer_text(place["id"]).alias("id"), parse_decimal_text(place["lat"]).alias("lat"),
@@ -141,14 +149,15 @@ def _place(place: Column) -> Column:
     return F.when(place.isNotNull(), typed)
 
 
-def decode_enriched(records: DataFrame) -> DataFrame:
+def decode_enriched(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse enriched topic records into typed readings with their place list.
 
     Records whose value is null or not a complete JSON object are left out. The
-    place list keeps its order; null stays null and empty stays empty.
+    place list keeps its order; null stays null and empty stays empty. Columns
+    named in ``keep`` are passed through unchanged.
     """
     p = _parse(F.col("kafka_value"), ENRICHED_WIRE)
-    parsed = records.select("kafka_partition", "kafka_offset", "kafka_ts", p.alias("p"))
+    parsed = records.select("kafka_partition", "kafka_offset", "kafka_ts", *keep, p.alias("p"))
     return parsed.filter(_readable(F.col("p"))).select(
         "kafka_partition", "kafka_offset", "kafka_ts",
         parse_decimal_text(F.col("p")["latitude"]).alias("lat"),
@@ -159,6 +168,7 @@ def decode_enriched(records: DataFrame) -> DataFrame:
         F.transform(F.col("p")["pointOfInterest"], _place).alias("pois"),
         F.col("p")["noiseLevel"].alias("noise_level"),
         F.col("p")["timeOfTheDay"].alias("time_of_day"),
+        *keep,
     )
 
 

@@ -11,9 +11,12 @@ from soundfield.operators import condition as C
 from soundfield.operators import quality as Q
 from soundfield.operators import wire as W
 from soundfield.plans import inputs as I
+from soundfield.schemas import GATEWAY_MESSAGE
 from soundfield.session import new_work_dir
 from soundfield.sources import results as S
 from soundfield.sources import topic as TP
+from soundfield.sources.tables import stream_table
+from soundfield.streaming.gateway import run_gateway_stream
 
 READING_COLUMNS = ["msg_id", "sensor_id", "seq", "ts", "lat", "lon", "db"]
 #: Level at or above which a smoothed frame counts as exceeding.
@@ -51,12 +54,13 @@ def gateway_readings(judged: DataFrame) -> DataFrame:
                            locality_key(F.col("lat"), F.col("lon")).alias("key"))
 
 
-def run_gateway_ingest(messages: DataFrame, out_dir: str, batch_id: int = 0) -> dict[str, str]:
+def run_gateway_ingest(messages: DataFrame, out_dir: str, batch_id: int = 0, sink=None) -> dict[str, str]:
     """The gateway job over a batch of messages. Rejects go to
     ``<out_dir>/rejects`` (partitioned by reason, raw payload kept), conditioned
     readings to the table ``<out_dir>/conditioned``, and from it the readings
-    topic replay ``<out_dir>/readings-topic`` in the gateway dialect, keyed by
-    locality key. Returns the folders written."""
+    topic in the gateway dialect, keyed by locality key. ``sink`` is a folder or
+    the options of a broker; by default ``<out_dir>/readings-topic``. Returns
+    where everything was written."""
     spark = messages.sparkSession
     judged = C.validate_readings(
         W.decode_sensor_messages(messages, keep=("received_at", "mqtt_topic", "payload"))).persist()
@@ -65,21 +69,18 @@ def run_gateway_ingest(messages: DataFrame, out_dir: str, batch_id: int = 0) ->
     conditioned = f"{out_dir}/conditioned"
     gateway_readings(judged).write.mode("overwrite").parquet(conditioned)
     judged.unpersist()
-    readings = spark.read.parquet(conditioned)
-    records = readings.select(
-        F.lit(None).cast("int").alias("source_partition"), F.col("msg_id").alias("source_offset"),
-        "key", W.reading_value(F.col("lat"), F.col("lon"), F.col("db"), F.col("exceeded"),
-                               F.col("ts")).alias("value"))
-    topic = f"{out_dir}/readings-topic"
-    TP.write_topic(TP.as_topic_records(records), topic, batch_id)
+    topic = sink or f"{out_dir}/readings-topic"
+    TP.write_topic(W.gateway_records(spark.read.parquet(conditioned)), topic, batch_id)
     return {"rejects": rejects, "conditioned": conditioned, "topic": topic}
 
 
 def gateway_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Gateway job: quarantine rejects, store and publish keyed readings, and
-    return the conditioned readings."""
-    out = run_gateway_ingest(I.table(spark, root, "gateway_messages"), new_work_dir(spark, "gateway-ingest"))
-    return spark.read.parquet(out["conditioned"])
+    """The checkpointed gateway job over the stored messages: quarantine rejects,
+    store and publish keyed readings, and return the conditioned readings."""
+    work = new_work_dir(spark, "gateway-ingest")
+    messages = stream_table(spark, root, "gateway_messages", GATEWAY_MESSAGE)
+    out = run_gateway_stream(spark, messages, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(out["conditioned"]).drop("batch")
 
 
 def encode_readings(spark: SparkSession, root: str) -> DataFrame:

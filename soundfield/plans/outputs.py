@@ -47,9 +47,8 @@ def backfill_daily(spark: SparkSession, peaks_path: str, report_folder: str,
     """Rebuild the daily report for ``[first, last]`` from stored peaks: only
     those date partitions are read and only those report dates are replaced."""
     daily = R.daily_average(S.read_peaks(spark, peaks_path, first, last))
-    S.replace_dates(daily, report_folder)
-    return S.read_results(spark, report_folder, DAILY_REPORT).filter(
-        F.col("date").between(F.lit(first), F.lit(last)))
+    S.replace_dates(daily, report_folder, first, last)
+    return S.read_dates(spark, report_folder, DAILY_REPORT, first, last)
 
 
 def backfill_daily_report(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +66,13 @@ def run_noise_reports(spark: SparkSession, records: DataFrame, out_dir: str,
     the five standing reports, each to its own CSV folder."""
     peaks_path = S.store_peaks(R.peak_noise(W.decode_enriched(records)), f"{out_dir}/peaks")
     peaks = S.read_peaks(spark, peaks_path)
+    as_of = dt.datetime.fromisoformat(str(recent_as_of)).astimezone(dt.timezone.utc)
+    recent = S.read_peaks(spark, peaks_path, (as_of - dt.timedelta(hours=1)).date(), as_of.date())
     reports = {
         "hourly": R.hourly_average(peaks),
         "daily": R.daily_average(peaks),
         "weekly": R.weekly_average(peaks),
-        "loudest": R.loudest_places(peaks, recent_as_of),
+        "loudest": R.loudest_places(recent, recent_as_of),
         "quiet": R.longest_quiet_streak(peaks, quiet_as_of),
     }
     folders = {"peaks": peaks_path}
@@ -87,6 +88,34 @@ def noise_reports(spark: SparkSession, root: str) -> DataFrame:
     return S.read_results(spark, folders["hourly"], HOURLY_REPORT)
 
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    """Write one report to a folder of its own and return what the folder holds."""
+    spark, schema = report.sparkSession, REPORT_FOLDERS[name]
+    folder = new_work_dir(spark, f"{name}-report")
+    S.write_results(report.select(*schema.fieldNames()), folder)
+    return S.read_results(spark, folder, schema)
+
+
+def hourly_report(spark: SparkSession, root: str) -> DataFrame:
+    return _written(TQ.hourly_average(spark, root), "hourly")
+
+
+def daily_report(spark: SparkSession, root: str) -> DataFrame:
+    return _written(TQ.daily_average(spark, root), "daily")
+
+
+def weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    return _written(TQ.weekly_average(spark, root), "weekly")
+
+
+def loudest_report(spark: SparkSession, root: str) -> DataFrame:
+    return _written(TQ.loudest_places(spark, root), "loudest")
+
+
+def quiet_report(spark: SparkSession, root: str) -> DataFrame:
+    return _written(TQ.longest_quiet_streak(spark, root), "quiet")
+
+
 def write_results(spark: SparkSession, root: str) -> DataFrame:
     """Daily report written twice as the same batch: read back, each row once."""
     folder = f"{new_work_dir(spark, 'results')}/daily"
@@ -168,37 +197,39 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_enrich_feed(spark: SparkSession, records: DataFrame, pois: DataFrame, noise_bands: DataFrame,
-                    day_periods: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
+                    day_periods: DataFrame, out_dir: str, batch_id: int = 0, sink=None) -> DataFrame:
     """The enrichment job over a batch of reading records: unreadable or
     incomplete records go to ``<out_dir>/quarantine`` with the raw value, the
-    rest are enriched and published to ``<out_dir>/enriched-topic`` keeping
-    their key. Returns the enriched rows."""
-    decoded = Q.reading_reject_reason(W.decode_readings(records))
-    raw = records.select("kafka_partition", "kafka_offset", "kafka_value")
+    rest are enriched and published keeping their key. ``sink`` is a folder or
+    the options of a broker; by default ``<out_dir>/enriched-topic``. Returns the
+    enriched rows."""
+    decoded = Q.reading_reject_reason(W.decode_readings(records, keep=("kafka_value",)))
     bad = decoded.filter(F.col("reject_reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_key", "reject_reason").join(
-        raw, ["kafka_partition", "kafka_offset"])
+        "kafka_partition", "kafka_offset", "kafka_key", "reject_reason", "kafka_value")
     S.write_rejects(bad, f"{out_dir}/quarantine/batch={int(batch_id)}")
     good = decoded.filter(F.col("reject_reason").isNull())
     enriched = E.enrich(good, pois, noise_bands, day_periods).select(*TQ.ENRICHED_COLUMNS)
     published = W.encode_enriched(enriched).select(
         F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
         F.col("kafka_key").alias("key"), "value")
-    TP.write_topic(published, f"{out_dir}/enriched-topic", batch_id)
+    TP.write_topic(published, sink or f"{out_dir}/enriched-topic", batch_id)
     return enriched
 
 
+def published_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched readings decoded from the records published to a folder."""
+    records = TP.read_published(spark, folder).select(
+        F.col("source_partition").alias("kafka_partition"), F.col("source_offset").alias("kafka_offset"),
+        F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("key").alias("kafka_key"),
+        F.col("value").alias("kafka_value"))
+    return W.decode_enriched(records, keep=("kafka_key",)).select(*TQ.ENRICHED_COLUMNS)
+
+
 def enrich_feed(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "enrich-feed")
     run_enrich_feed(spark, I.table(spark, root, "reading_records"), I.pois(spark, root),
                     I.noise_bands(spark, root), I.day_periods(spark, root), out)
-    published = TP.read_published(spark, f"{out}/enriched-topic")
-    decoded = W.decode_enriched(published.select(
-        F.col("source_partition").alias("kafka_partition"), F.col("source_offset").alias("kafka_offset"),
-        F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("value").alias("kafka_value")))
-    keys = published.select(F.col("source_partition").alias("kafka_partition"),
-                            F.col("source_offset").alias("kafka_offset"), F.col("key").alias("kafka_key"))
-    return decoded.join(keys, ["kafka_partition", "kafka_offset"]).select(*TQ.ENRICHED_COLUMNS)
+    return published_readings(spark, f"{out}/enriched-topic")
 
 
 def write_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from soundfield.functions.geo import locality_key
 from soundfield.operators import condition as C
 from soundfield.operators import exposure as X
+from soundfield.operators import wire as W
 from soundfield.plans import inputs as I
+from soundfield.session import new_work_dir
+from soundfield.sources import topic as TP
 
 #: Simulation clock: tick 0 and the seconds between ticks.
 SIMULATION_START = dt.datetime(2025, 12, 15, tzinfo=dt.timezone.utc)
@@ -58,8 +61,28 @@ def exposure_readings(smoothed: DataFrame, start: dt.datetime = SIMULATION_START
         "x", "y", "db", "exceeded", locality_key(F.col("x"), F.col("y")).alias("key"))
 
 
+def publish_exposure(readings: DataFrame, sink, batch_id: int = 0) -> None:
+    """Publish exposure readings in the simulator dialect, identified by entity and tick."""
+    value = W.reading_value(F.col("x"), F.col("y"), F.col("db"), F.col("exceeded"), F.col("ts"), "simulator")
+    TP.write_topic(readings.select(F.col("entity_id").alias("source_partition"), F.col("tick").alias("source_offset"),
+                                   "key", value.alias("value")), sink, batch_id)
+
+
+def run_exposure_feed(positions: DataFrame, regions: DataFrame, out_dir: str, sink=None) -> DataFrame:
+    """The simulator feed over a batch of positions: store the exposure readings
+    and publish them. ``sink`` is a folder or the options of a broker; by default
+    ``<out_dir>/readings-topic``. Returns the stored readings."""
+    exposed = X.noise_exposure(X.attach_region(positions, regions), regions)
+    path = f"{out_dir}/readings"
+    exposure_readings(smoothed_exposure(exposed)).write.mode("overwrite").parquet(path)
+    stored = positions.sparkSession.read.parquet(path)
+    publish_exposure(stored, sink or f"{out_dir}/readings-topic")
+    return stored
+
+
 def exposure_feed(spark: SparkSession, root: str) -> DataFrame:
-    return exposure_readings(smoothed_exposure(exposure(spark, root)))
+    return run_exposure_feed(I.table(spark, root, "entity_positions"), I.regions(spark, root),
+                             new_work_dir(spark, "exposure-feed"))
 
 
 def region_exposure_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from soundfield.schemas import ENTITY_POSITION, GATEWAY_MESSAGE, REPORT_KEY, TOP
 from soundfield.session import new_work_dir
 from soundfield.sources import topic as TP
 from soundfield.sources.tables import stream_table
-from soundfield.streaming import condition as SC
+from soundfield.streaming.condition import ConditionStream
 from soundfield.streaming.exposure import ExposureStream
 from soundfield.streaming.reports import ReportStream, run_report_stream
 from soundfield.streaming.traces import run_trace_stream
@@ -91,13 +91,7 @@ def stream_enrich(spark: SparkSession, root: str, live_dimensions: bool = False)
     query = (source.writeStream.foreachBatch(batch).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    published = TP.read_published(spark, f"{work}/out/enriched-topic")
-    decoded = W.decode_enriched(published.select(
-        F.col("source_partition").alias("kafka_partition"), F.col("source_offset").alias("kafka_offset"),
-        F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("value").alias("kafka_value")))
-    keys = published.select(F.col("source_partition").alias("kafka_partition"),
-                            F.col("source_offset").alias("kafka_offset"), F.col("key").alias("kafka_key"))
-    return decoded.join(keys, ["kafka_partition", "kafka_offset"]).select(*TQ.ENRICHED_COLUMNS)
+    return O.published_readings(spark, f"{work}/out/enriched-topic")
 
 
 def stream_enrich_live_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -109,14 +103,14 @@ def stream_enrich_live_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def stream_condition(spark: SparkSession, root: str) -> DataFrame:
     """Repair and smooth gateway messages continuously, per sensor."""
     work = new_work_dir(spark, "condition-stream")
+    job = ConditionStream(spark, f"{work}/out")
     messages = stream_table(spark, root, "gateway_messages", GATEWAY_MESSAGE)
     valid = (CO.validate_readings(W.decode_sensor_messages(messages))
              .filter(F.col("reject_reason").isNull()))
-    query = (SC.stream_condition(valid).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-             .start(f"{work}/readings"))
+    query = (valid.writeStream.foreachBatch(job.process)
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(SC.OUTPUT).parquet(f"{work}/readings")
+    return job.readings()
 
 
 def stream_exposure_feed(spark: SparkSession, root: str) -> DataFrame:

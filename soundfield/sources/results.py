@@ -8,6 +8,8 @@ what it wrote before and never appends twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,17 +55,31 @@ def stream_results(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.csv(folder)
 
 
-def replace_dates(df: DataFrame, folder: str, date_col: str = "date") -> str:
+def replace_dates(df: DataFrame, folder: str, first: dt.date, last: dt.date, date_col: str = "date") -> str:
     """Write CSV partitioned by ``report_date`` (a copy of ``date_col``, which
-    stays in the files), replacing only the dates present in ``df``."""
+    stays in the files), replacing exactly the dates ``[first, last]``: one for
+    which ``df`` has no rows is left with an empty report."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (df.withColumn("report_date", F.col(date_col)).repartitionByRange(parts, "report_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_date")
      .options(**CSV_OPTIONS).csv(folder))
+    filled = {row[0] for row in df.select(date_col).distinct().collect()}
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    for day in days:
+        if day not in filled:
+            nothing = df.sparkSession.createDataFrame([], df.schema)
+            nothing.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder.rstrip('/')}/report_date={day}")
     return folder
 
 
+def read_dates(spark: SparkSession, folder: str, schema: T.StructType, first: dt.date, last: dt.date) -> DataFrame:
+    """The dates ``[first, last]`` of a report written by :func:`replace_dates`; other dates are not read."""
+    dated = T.StructType(schema.fields + [T.StructField("report_date", T.DateType())])
+    return (spark.read.schema(dated).options(**CSV_OPTIONS).csv(folder)
+            .filter(F.col("report_date").between(F.lit(first), F.lit(last))).drop("report_date"))
+
+
 def store_peaks(peaks: DataFrame, path: str) -> str:
     """Store the peak view as parquet partitioned by UTC date. Rewriting a date
     replaces that date's rows and leaves other dates untouched. Rows are

@@ -51,14 +51,6 @@ def read_topic_batch(spark: SparkSession, source, file_glob: str | None = None)
     return reader.parquet(source)
 
 
-def as_topic_records(df: DataFrame, key: str = "key", value: str = "value",
-                     identity: tuple[str, str] = ("source_partition", "source_offset")) -> DataFrame:
-    """Rows to publish: key and value text plus the identity of the record they
-    came from (kept as columns of a replay file, as headers on a broker)."""
-    return df.select(F.col(identity[0]), F.col(identity[1]), F.col(key).alias("key"),
-                     F.col(value).alias("value"))
-
-
 def write_topic(records: DataFrame, sink, batch_id: int = 0) -> None:
     """Publish records. To a broker the key and value are sent with the source
     identity as headers; to a replay folder each batch is written under

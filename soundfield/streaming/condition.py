@@ -1,134 +1,75 @@
 """Count-window repair and smoothing of sensor messages on a stream.
 
-Spark rejects row frames on streams, so the per-sensor frames live in one
-``applyInPandasWithState`` function. Its state is the sensor's readings that
-have not yet been emitted: at most ``repair_size + smooth_size - 2`` rows (14
-with the defaults), so state stays small however long a sensor runs. Each
-micro-batch appends the sensor's new readings in ``(ts, seq, msg_id)`` order,
-emits every reading whose repair and smoothing frames are now complete, and
-keeps the tail. The emitted rows equal the batch result whatever the batch
-boundaries, provided a sensor's readings arrive in order. Sensors idle for
-longer than ``idle_timeout`` are expired.
+A message can be emitted once the messages that complete its frames are there,
+so each sensor always has a few that wait: ``repair_size + smooth_size - 2``, 14
+with the defaults. They are stored with the micro-batch, and the next one runs
+the batch operators over them and its own messages. A busy sensor is therefore
+split over tasks as in batch, and no message is dropped, however late.
+
+Messages of sensors that have been silent for ``idle_after`` move to ``idle/``,
+so that they are not copied from batch to batch; when a sensor returns, it goes
+on with them. The rows equal the batch result whatever the batch boundaries, as
+long as each sensor's own messages arrive in order.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-# The state function is shipped to Python workers by value, so executors only
-# need numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("sensor_id", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-    T.StructField("db", T.DoubleType()), T.StructField("exceeded", T.BooleanType()),
-])
-
-STATE = T.StructType([
-    T.StructField("msg_id", T.ArrayType(T.LongType())), T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("ts_us", T.ArrayType(T.LongType())), T.StructField("lat", T.ArrayType(T.DoubleType())),
-    T.StructField("lon", T.ArrayType(T.DoubleType())), T.StructField("db", T.ArrayType(T.DoubleType())),
-])
-
-_COLS = ["msg_id", "seq", "ts_us", "lat", "lon", "db"]
-
-
-def _frame_means(values: np.ndarray, size: int) -> np.ndarray:
-    """Mean of each frame ``values[i : i + size]``, summed left to right like a
-    window aggregate, for every ``i`` with a full frame."""
-    count = len(values) - size + 1
-    if count <= 0:
-        return np.empty(0)
-    total = values[0:count].copy()
-    for k in range(1, size):
-        total = total + values[k:k + count]
-    return total / size
-
-
-def condition_frames(rows: pd.DataFrame, repair_size: int, smooth_size: int, coord_tol: float,
-                     db_tol: float | None, threshold: float) -> pd.DataFrame:
-    """Repair then smooth ordered readings; returns the rows whose frames are
-    complete (the first ``len - repair_size - smooth_size + 2``)."""
-    lat, lon, db = (rows[c].to_numpy(dtype="float64") for c in ("lat", "lon", "db"))
-    repaired = {}
-    for name, values, tol in (("lat", lat, coord_tol), ("lon", lon, coord_tol), ("db", db, db_tol)):
-        means = _frame_means(values, repair_size)
-        own = values[:len(means)]
-        repaired[name] = own if tol is None else np.where(np.abs(own - means) > tol, means, own)
-    smoothed = {n: _frame_means(v, smooth_size) for n, v in repaired.items()}
-    n_out = len(smoothed["db"])
-    if n_out <= 0:
-        return rows.iloc[0:0].assign(exceeded=pd.Series(dtype="bool"))
-    loud = smoothed["db"] >= threshold
-    out = rows.iloc[:n_out].copy()
-    for name in ("lat", "lon", "db"):
-        out[name] = np.where(loud, repaired[name][:n_out], smoothed[name])
-    out["exceeded"] = loud
-    return out
-
-
-def _state_frame(state) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({c: pd.Series(dtype="float64" if c in ("lat", "lon", "db") else "Int64")
-                             for c in _COLS})
-    values = state.get
-    return pd.DataFrame({c: values[i] for i, c in enumerate(_COLS)})
-
-
-def _conditioner(repair_size: int, smooth_size: int, coord_tol: float, db_tol: float | None,
-                 threshold: float, idle_timeout_ms: int):
-    keep = repair_size + smooth_size - 2
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = pd.concat(list(chunks), ignore_index=True)
-        new = pd.DataFrame({"msg_id": new["msg_id"].astype("Int64"), "seq": new["seq"].astype("Int64"),
-                            "ts_us": new["ts"].astype("datetime64[us]").astype("int64"),
-                            "lat": new["lat"], "lon": new["lon"], "db": new["db"]})
-        rows = pd.concat([_state_frame(state), new], ignore_index=True)
-        rows = rows.sort_values(["ts_us", "seq", "msg_id"], na_position="first", kind="mergesort")
-        rows = rows.drop_duplicates("msg_id", keep="first").reset_index(drop=True)
-        out = condition_frames(rows, repair_size, smooth_size, coord_tol, db_tol, threshold)
-        tail = rows.iloc[len(out):]
-        if len(tail) > keep:
-            tail = tail.iloc[len(tail) - keep:]
-        state.update(tuple(tail[c].tolist() for c in _COLS))
-        newest_ms = int(rows["ts_us"].max()) // 1000
-        state.setTimeoutTimestamp(newest_ms + idle_timeout_ms)
-        if len(out):
-            yield pd.DataFrame({
-                "msg_id": out["msg_id"].astype("int64"), "sensor_id": key[0],
-                "seq": out["seq"], "ts": pd.to_datetime(out["ts_us"], unit="us"),
-                "lat": out["lat"], "lon": out["lon"], "db": out["db"], "exceeded": out["exceeded"],
-            })
-
-    return fn
-
-
-def stream_condition(valid: DataFrame, repair_size: int = 10, smooth_size: int = 6,
-                     coord_tol: float = 0.001, db_tol: float | None = 0.001, threshold: float = 50.0,
-                     idle_timeout_ms: int = 35 * 24 * 3600 * 1000, delay: str = "10 minutes") -> DataFrame:
-    """Streaming repair and smoothing of valid sensor readings
-    (``msg_id, sensor_id, seq, ts, lat, lon, db``), keyed by sensor.
-
-    Messages are stamped with their arrival time, so ``ts`` grows with the
-    stream; a watermark of ``delay`` on it lets a sensor whose newest reading is
-    ``idle_timeout_ms`` older than the watermark be expired (event-time timeout,
-    which also lets a finite replay stop)."""
-    fn = _conditioner(repair_size, smooth_size, coord_tol, db_tol, threshold, idle_timeout_ms)
-    return (valid.select("msg_id", "sensor_id", "seq", "ts", "lat", "lon", "db")
-            .withWatermark("ts", delay)
-            .groupBy("sensor_id")
-            .applyInPandasWithState(fn, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from soundfield.operators import condition as C
+from soundfield.streaming import state as S
+
+COLUMNS = ["msg_id", "sensor_id", "seq", "ts", "lat", "lon", "db"]
+
+
+class ConditionStream:
+    """State and conditioned readings of the stream under one folder ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, repair_size: int = 10, smooth_size: int = 6,
+                 threshold: float = 50.0, idle_after: dt.timedelta = dt.timedelta(days=7)):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.frames = {"repair_size": repair_size, "smooth_size": smooth_size, "threshold": threshold}
+        self.waiting = repair_size + smooth_size - 2
+        self.idle_after = idle_after
+
+    def process(self, valid: DataFrame, batch_id: int) -> None:
+        """Condition one micro-batch of valid messages and store what is complete."""
+        spark, root = self.spark, self.root
+        S.write_batch(self._resumed(valid.select(*COLUMNS), batch_id), root, "frames", batch_id)
+        frames = S.read_batches(spark, root, "frames", only=batch_id)
+        S.write_batch(C.condition_sensor_readings(frames, **self.frames).select(*COLUMNS, "exceeded"),
+                      root, "readings", batch_id)
+
+        newest_first = Window.partitionBy("sensor_id").orderBy(*[F.col(c).desc() for c in C.SENSOR_ORDER])
+        tail = frames.withColumn("_r", F.row_number().over(newest_first)).filter(F.col("_r") <= self.waiting)
+        silent_since = frames.agg((F.max("ts") - F.lit(self.idle_after)).alias("_silent_since"))
+        last = F.max("ts").over(Window.partitionBy("sensor_id"))
+        tail = tail.withColumn("_last", last).join(F.broadcast(silent_since))
+        idle = F.coalesce(F.col("_last") < F.col("_silent_since"), F.lit(False))
+        S.write_batch(tail.filter(~idle).select(*COLUMNS), root, "waiting", batch_id)
+        S.write_batch(tail.filter(idle).select(*COLUMNS), root, "idle", batch_id)
+        S.commit(spark, root, batch_id, {})
+
+    def _resumed(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The new messages together with those of earlier batches that wait for them."""
+        prev = S.last_progress(self.spark, self.root, batch_id)
+        if prev is None:
+            return new
+        waiting = S.read_batches(self.spark, self.root, "waiting", only=prev["batch_id"])
+        idle = S.read_batches(self.spark, self.root, "idle", before=batch_id)
+        sensors = new.select(F.col("sensor_id").alias("_s")).distinct()
+        active = waiting.select(F.col("sensor_id").alias("_a")).distinct()
+        returned = sensors.join(active, F.col("_s").eqNullSafe(F.col("_a")), "left_anti")
+        # a sensor may have been silent more than once: its last silence counts
+        latest = F.max("batch").over(Window.partitionBy("sensor_id"))
+        idle = (idle.join(returned, F.col("sensor_id").eqNullSafe(F.col("_s")), "left_semi")
+                .withColumn("_latest", latest).filter(F.col("batch") == F.col("_latest")))
+        return new.unionByName(waiting).unionByName(idle.select(*COLUMNS))
+
+    def readings(self, batch_id: int | None = None) -> DataFrame:
+        """Conditioned readings of all batches, or of one."""
+        return S.read_batches(self.spark, self.root, "readings", only=batch_id).select(*COLUMNS, "exceeded")

@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from soundfield.operators import condition as C
 from soundfield.operators import exposure as X
-from soundfield.operators import wire as W
-from soundfield.plans.simulation import exposure_readings
-from soundfield.sources import topic as TP
+from soundfield.plans.simulation import exposure_readings, publish_exposure
 from soundfield.streaming import state as S
 
 FRAME = 6
 
 
 class ExposureStream:
-    def __init__(self, spark: SparkSession, root: str, regions: DataFrame):
+    """State and readings of the stream under one folder ``root``. They are published
+    to ``sink``, a folder or the options of a broker; by default ``<root>/readings-topic``."""
+
+    def __init__(self, spark: SparkSession, root: str, regions: DataFrame, sink=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.regions = regions
+        self.sink = sink or f"{self.root}/readings-topic"
 
     def process(self, positions: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -42,12 +44,7 @@ class ExposureStream:
         smoothed = C.smooth_trailing(frames, "threshold", FRAME, ["entity_id"], ["tick"])
         readings = exposure_readings(smoothed.filter(~F.col("_carried")))
         S.write_batch(readings, self.root, "readings", batch_id)
-        published = S.read_batches(spark, self.root, "readings", only=batch_id)
-        records = published.select(
-            F.col("entity_id").cast("int").alias("source_partition"), F.col("tick").alias("source_offset"), "key",
-            W.reading_value(F.col("x"), F.col("y"), F.col("db"), F.col("exceeded"), F.col("ts"),
-                            "simulator").alias("value"))
-        TP.write_topic(records, f"{self.root}/readings-topic", batch_id)
+        publish_exposure(S.read_batches(spark, self.root, "readings", only=batch_id), self.sink, batch_id)
         recent = Window.partitionBy("entity_id").orderBy(F.col("tick").desc())
         tail = (frames.withColumn("_r", F.row_number().over(recent)).filter(F.col("_r") <= FRAME - 1)
                 .drop("_r", "_carried"))

@@ -1,14 +1,13 @@
-"""The gateway job as two checkpointed streams over the same MQTT messages.
+"""The gateway job as a checkpointed stream of MQTT messages.
 
-* a stateless stream stores rejected messages with their reason, partitioned
-  by reason, under ``rejects/batch=<id>``;
-* a stateful stream repairs and smooths valid messages per sensor
-  (:func:`soundfield.streaming.condition.stream_condition`) and, per
-  micro-batch, stores the conditioned readings and publishes them keyed by
-  locality key in the gateway dialect.
+Per micro-batch, rejected messages are stored with their reason under
+``rejects/batch=<id>``; valid ones are repaired and smoothed per sensor
+(:mod:`soundfield.streaming.condition`), stored with their locality key and
+published in the gateway dialect.
 
-Both write under their batch id in overwrite mode, so a restart from the
-checkpoints neither loses nor repeats messages.
+Everything is written under its batch id in overwrite mode, so a restart from
+the checkpoint neither loses nor repeats messages. (A broker may receive the
+records of an interrupted batch twice; they carry the same source identity.)
 """
 
 from __future__ import annotations
@@ -21,37 +20,30 @@ from soundfield.operators import condition as C
 from soundfield.operators import wire as W
 from soundfield.sources import results as S
 from soundfield.sources import topic as TP
-from soundfield.streaming.condition import stream_condition
+from soundfield.streaming.condition import ConditionStream
+
+RAW = ("received_at", "mqtt_topic", "payload")
 
 
 def run_gateway_stream(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None) -> dict[str, str]:
-    """Start both streams over ``messages`` (a streaming DataFrame with
-    ``msg_id, received_at, mqtt_topic, payload``) and wait for them."""
-    trig = trigger or {"availableNow": True}
-    judged = C.validate_readings(W.decode_sensor_messages(messages, keep=("received_at", "mqtt_topic", "payload")))
-
-    def store_rejects(df: DataFrame, batch_id: int) -> None:
-        S.write_rejects(df.select("msg_id", "received_at", "mqtt_topic", "payload", "reject_reason"),
-                        f"{out_dir}/rejects/batch={batch_id}")
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        keyed = df.withColumn("key", locality_key(F.col("lat"), F.col("lon")))
+                       trigger: dict | None = None, sink=None) -> dict[str, str]:
+    """Run the job over ``messages`` (a streaming DataFrame with ``msg_id,
+    received_at, mqtt_topic, payload``) and wait for it. ``sink`` is a folder or
+    the options of a broker; by default ``<out_dir>/readings-topic``."""
+    topic = sink or f"{out_dir}/readings-topic"
+    job = ConditionStream(spark, f"{out_dir}/frames")
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        judged = C.validate_readings(W.decode_sensor_messages(df, keep=RAW)).persist()
+        S.write_rejects(judged.select("msg_id", *RAW, "reject_reason"), f"{out_dir}/rejects/batch={batch_id}")
+        job.process(judged.filter(F.col("reject_reason").isNull()), batch_id)
+        judged.unpersist()
         path = f"{out_dir}/conditioned/batch={batch_id}"
+        keyed = job.readings(batch_id).withColumn("key", locality_key(F.col("lat"), F.col("lon")))
         keyed.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        records = stored.select(F.lit(None).cast("int").alias("source_partition"),
-                                F.col("msg_id").alias("source_offset"), "key",
-                                W.reading_value(F.col("lat"), F.col("lon"), F.col("db"), F.col("exceeded"),
-                                                F.col("ts")).alias("value"))
-        TP.write_topic(records, f"{out_dir}/readings-topic", batch_id)
-
-    rejects = (judged.filter(F.col("reject_reason").isNotNull()).writeStream.foreachBatch(store_rejects)
-               .option("checkpointLocation", f"{checkpoint_dir}/rejects").trigger(**trig).start())
-    valid = judged.filter(F.col("reject_reason").isNull())
-    readings = (stream_condition(valid).writeStream.foreachBatch(publish)
-                .option("checkpointLocation", f"{checkpoint_dir}/readings").trigger(**trig).start())
-    rejects.awaitTermination()
-    readings.awaitTermination()
-    return {"rejects": f"{out_dir}/rejects", "conditioned": f"{out_dir}/conditioned",
-            "topic": f"{out_dir}/readings-topic"}
+        TP.write_topic(W.gateway_records(spark.read.parquet(path)), topic, batch_id)
+
+    query = (messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
+    return {"rejects": f"{out_dir}/rejects", "conditioned": f"{out_dir}/conditioned", "topic": topic}

@@ -6,14 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from soundfield.operators import reports as R
 from soundfield.operators import wire as W
-from soundfield.plans import gateway, outputs, topic
+from soundfield.plans import gateway, outputs, simulation, topic
 from soundfield.plans import inputs as I
 from soundfield.schemas import DAILY_REPORT
 from soundfield.sources import results as S
+from soundfield.sources import topic as TP
 from soundfield.streaming import state as ST
 from tests.conftest import data_root
 
@@ -76,18 +78,45 @@ def test_store_peaks_rewrite_replaces_dates(spark):
     assert stored.drop("date").exceptAll(peaks).count() == 0
 
 
-def test_backfill_touches_only_its_week(spark):
+def test_backfill_replaces_its_dates_and_no_others(spark):
     root = data_root("odd")
     work = _scratch()
-    peaks_path = S.store_peaks(topic.peaks(spark, root), f"{work}/peaks")
-    folder = f"{work}/daily"
-    outputs.backfill_daily(spark, peaks_path, folder, dt.date(2025, 12, 22), dt.date(2025, 12, 28))
-    before = {p for p in os.listdir(folder) if p.startswith("report_date=")}
-    result = outputs.backfill_daily(spark, peaks_path, folder, dt.date(2025, 12, 29), dt.date(2026, 1, 4))
-    after = {p for p in os.listdir(folder) if p.startswith("report_date=")}
-    assert before <= after
-    want = R.daily_average(topic.peaks(spark, root)).filter(F.col("date").between("2025-12-29", "2026-01-04"))
-    assert result.count() == want.count()
+    peaks = S.read_peaks(spark, S.store_peaks(topic.peaks(spark, root), f"{work}/peaks"))
+    folder, first, last = f"{work}/daily", dt.date(2025, 12, 22), dt.date(2026, 1, 4)
+    outputs.backfill_daily(spark, f"{work}/peaks", folder, first, last)
+    # later, one place and one whole day turn out to be wrong
+    empty_day, monday = dt.date(2025, 12, 31), dt.date(2025, 12, 29)
+    mended = peaks.filter((F.col("date") != F.lit(empty_day)) & (F.col("poi_id") != 0)).drop("date")
+    again = S.store_peaks(mended, f"{work}/mended")
+    result = outputs.backfill_daily(spark, again, folder, monday, last)
+
+    want = R.daily_average(mended).filter(F.col("date").between(F.lit(monday), F.lit(last)))
+    assert want.count() > 0 and result.exceptAll(want).isEmpty() and want.exceptAll(result).isEmpty()
+    older = S.read_dates(spark, folder, DAILY_REPORT, first, monday - dt.timedelta(days=1))
+    untouched = R.daily_average(peaks).filter(F.col("date") < F.lit(monday)).filter(F.col("date") >= F.lit(first))
+    assert older.exceptAll(untouched).isEmpty() and untouched.exceptAll(older).isEmpty()
+
+
+@pytest.mark.parametrize("written, computed", [
+    (outputs.hourly_report, topic.hourly_average), (outputs.daily_report, topic.daily_average),
+    (outputs.weekly_report, topic.weekly_average), (outputs.loudest_report, topic.loudest_places),
+    (outputs.quiet_report, topic.longest_quiet_streak)])
+def test_written_reports_hold_what_was_computed(spark, written, computed):
+    got, want = written(spark, data_root("odd")), computed(spark, data_root("odd"))
+    assert got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_exposure_is_published_as_readings(spark):
+    root, work = data_root("odd"), _scratch()
+    stored = simulation.run_exposure_feed(I.table(spark, root, "entity_positions"), I.regions(spark, root), work)
+    published = TP.read_published(spark, f"{work}/readings-topic")
+    decoded = W.decode_readings(published.select(
+        F.col("source_partition").alias("kafka_partition"), F.col("source_offset").alias("kafka_offset"),
+        F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("key").alias("kafka_key"), F.col("value").alias("kafka_value")))
+    got = decoded.select("kafka_partition", "kafka_offset", "kafka_key", "lat", "lon", "db", "exceeded", "ts")
+    want = stored.select("entity_id", "tick", "key", "x", "y", "db", "exceeded", "ts")
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_write_rejects_plus_valid_equals_input(spark):

@@ -94,7 +94,8 @@ def test_gateway_stream_restart_equals_batch(spark):
     stream = spark.readStream.schema(GATEWAY_MESSAGE).parquet(incoming + "/*")
     folders = run_gateway_stream(spark, stream, f"{work}/out", f"{work}/checkpoint")
     got = spark.read.parquet(folders["conditioned"]).drop("batch")
-    want = gateway.gateway_ingest(spark, root)
+    batch = gateway.run_gateway_ingest(messages, f"{work}/batch")
+    want = spark.read.parquet(batch["conditioned"])
     cols = ["msg_id", "sensor_id", "seq", "ts", "lat", "lon", "db", "exceeded", "key"]
     l, r = diff(spark_rows(got, cols), spark_rows(want, cols))
     assert not l and not r
