@@ -66,6 +66,12 @@ def _window_end(kind: str):
     return F.col("window_start") + F.expr(f"INTERVAL {length} SECONDS")
 
 
+def _window_holding(at: dt.datetime, kind: str) -> dt.datetime:
+    """Start of the window that holds an instant; weeks begin on Mondays, and day 0 was a Thursday."""
+    length, shift = dt.timedelta(seconds=_WINDOW_SECONDS[kind]), dt.timedelta(days=3 if kind == "weekly" else 0)
+    return at - (at - dt.datetime.fromtimestamp(0, dt.timezone.utc) + shift) % length
+
+
 def window_report(peaks: DataFrame, kind: str) -> DataFrame:
     """Mean peak per place, bands and window, with the calendar fields of the
     matching batch report (date and hour, date, or ISO year and week)."""
@@ -99,8 +105,7 @@ def _day(value) -> dt.date | None:
 
 
 def _ts_lit(value) -> F.Column:
-    """Timestamp literal of a datetime; naive values are local wall-clock time,
-    as PySpark returns collected timestamps."""
+    """Timestamp literal of a datetime, null for None."""
     if value is None:
         return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(int(round(value.timestamp() * 1_000_000))))
@@ -149,8 +154,8 @@ class ReportStream:
 
         stats = marked.agg(F.count(F.lit(1)).alias("records"),
                            F.count(F.when(F.col("late"), F.lit(1))).alias("late"),
-                           F.max("ts").alias("newest")).first()
-        newest = max([t for t in (prev_newest, stats["newest"]) if t is not None], default=None)
+                           F.unix_micros(F.max("ts")).alias("newest")).first()
+        newest = max([t for t in (prev_newest, S.utc_time(stats["newest"])) if t is not None], default=None)
         new_wm = newest - dt.timedelta(seconds=self.delay) if newest is not None else None
 
         kept = marked.filter(~F.col("late")).drop("late", "watermark")
@@ -198,9 +203,11 @@ class ReportStream:
             peaks = R.peaks_from_events(events)
             S.write_dated(peaks.withColumn("date", utc_date(F.col("ts"))), out, "peaks", batch_id)
         for kind in WINDOWS:
-            # only windows ending in (old_wm, new_wm] close now; their peaks lie
-            # at most one window length before the new watermark
-            since = None if old_wm is None else old_wm - dt.timedelta(seconds=_WINDOW_SECONDS[kind])
+            # only windows ending in (old_wm, new_wm] close now, the first of them
+            # being the one that holds the old watermark
+            since = None if old_wm is None else _window_holding(old_wm, kind)
+            if since is not None and new_wm < since + dt.timedelta(seconds=_WINDOW_SECONDS[kind]):
+                continue
             window_peaks = self._peaks(_day(since), _day(new_wm), out=out)
             closed = window_report(_between(window_peaks, since, new_wm).drop("batch", "date"), kind)
             closed = closed.filter(F.col("window_end") <= hi)

@@ -25,6 +25,12 @@ PROGRESS = T.StructType([
 ])
 
 
+def utc_time(micros: int | None) -> dt.datetime | None:
+    """A collected instant. As microseconds it crosses to Python exactly, where a
+    timestamp would become local wall-clock time, which clock changes repeat."""
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch={int(batch_id)}"
 
@@ -114,8 +120,10 @@ def last_progress(spark: SparkSession, root: str, before: int) -> dict | None:
     newest = latest_batch(spark, root, "progress", before)
     if newest is None:
         return None
-    rows = read_batches(spark, root, "progress", schema=PROGRESS, only=newest).limit(1).collect()
-    return rows[0].asDict() if rows else None
+    instants = ("newest_ts", "watermark")
+    row = (read_batches(spark, root, "progress", schema=PROGRESS, only=newest)
+           .withColumns({c: F.unix_micros(c) for c in instants}).first())
+    return None if row is None else row.asDict() | {c: utc_time(row[c]) for c in instants}
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
