@@ -46,10 +46,10 @@ class ConditionStream:
 
         newest_first = Window.partitionBy("sensor_id").orderBy(*[F.col(c).desc() for c in C.SENSOR_ORDER])
         tail = frames.withColumn("_r", F.row_number().over(newest_first)).filter(F.col("_r") <= self.waiting)
-        silent_since = frames.agg((F.max("ts") - F.lit(self.idle_after)).alias("_silent_since"))
-        last = F.max("ts").over(Window.partitionBy("sensor_id"))
-        tail = tail.withColumn("_last", last).join(F.broadcast(silent_since))
-        idle = F.coalesce(F.col("_last") < F.col("_silent_since"), F.lit(False))
+        newest = frames.agg(F.unix_micros(F.max("ts"))).first()[0]
+        tail = tail.withColumn("_last", F.max("ts").over(Window.partitionBy("sensor_id")))
+        silent_since = F.timestamp_micros(F.lit(newest).cast("long")) - F.lit(self.idle_after)
+        idle = F.coalesce(F.col("_last") < silent_since, F.lit(False))
         S.write_batch(tail.filter(~idle).select(*COLUMNS), root, "waiting", batch_id)
         S.write_batch(tail.filter(idle).select(*COLUMNS), root, "idle", batch_id)
         S.commit(spark, root, batch_id, {})
