@@ -96,6 +96,26 @@ def _links(candidates: DataFrame, sets: DataFrame) -> DataFrame:
             .select("node", F.col("hub").alias("root")))
 
 
+def _candidates(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (node, hub) to compare next, from ``placed(node, size, bucket, weight, root)``.
+
+    Each bucket's largest group and one other group name a hub, the member of
+    most weight among a random quarter. The rest of the bucket is compared with
+    both; the largest group itself waits, so a few strangers cost it nothing.
+    """
+    drawn = F.xxhash64("node", "bucket", F.lit(turn)).bitwiseAND(3) == 0
+    piles = placed.groupBy("bucket", "root").agg(
+        F.count("*").alias("members"), F.max(F.struct(drawn.alias("drawn"), "weight", "node", "root", "size")).alias("hub"))
+    other = F.struct(F.xxhash64("root", "bucket", F.lit(turn)).alias("order"), "hub")
+    hubs = (piles.groupBy("bucket")
+            .agg(F.count("*").alias("groups"), F.max(F.struct("members", "hub")).alias("top"), F.max(other).alias("other"))
+            .where("groups > 1")
+            .select("bucket", F.col("top.hub.root").alias("largest"), F.explode(F.array_distinct(F.array("top.hub", "other.hub"))).alias("hub")))
+    return (placed.join(hubs, "bucket").where("root != largest AND root != hub.root")
+            .where(100 * F.least("size", "hub.size") >= SIMILAR_PERCENT * F.greatest("size", "hub.size"))
+            .select(F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` -> one row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -103,9 +123,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     marks the document that carries it.
 
     Copies share a node, so a group of any size costs one. Within a bucket of
-    equal bands, members are compared with a few hubs rather than with each
-    other. Later rounds take other hubs, different in each of a document's
-    buckets, for members not yet in the same group, until a round finds no link.
+    equal bands, members are compared with two hubs rather than with each other,
+    turn after turn, until none finds a link. A hub is a member that many others
+    share bands with: in a group of edited copies, that is one near the original,
+    to which a copy is likelier linked than to another copy.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -119,21 +140,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = store(texts.mapInArrow(_sets_of(wanted), "node long, items array<long>")
                  .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    weights = members.join(crowds, "bucket").groupBy("node").agg(F.sum("crowd").alias("weight"))
+    members = store(members.join(weights, "node"), "members")
+
     links, groups, turn = None, None, 0
     while True:
-        if groups is None:
-            placed = members.withColumn("root", F.col("node"))
-            hubs = placed.groupBy("bucket").agg(F.min(F.struct("node", "root", "size")).alias("hub"))
-        else:
-            placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            order = F.xxhash64("node", "bucket", F.lit(turn))
-            ranked = F.struct(order.alias("order"), "node", "root", "size")
-            hubs = (placed.groupBy("bucket")
-                    .agg(F.array(F.min(ranked), F.max(ranked)).alias("hubs"), F.min("root").alias("a"), F.max("root").alias("b"))
-                    .where("a != b").select("bucket", F.explode("hubs").alias("hub")))
-        near = (placed.join(hubs, "bucket").where("root != hub.root")
-                .where(100 * F.least("size", "hub.size") >= SIMILAR_PERCENT * F.greatest("size", "hub.size"))
-                .select(F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub")).distinct())
+        placed = members.withColumn("root", F.col("node")) if groups is None else (
+            members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        near = _candidates(placed, turn)
         found = store(_links(near, sets), "links")
         if turn and found.isEmpty():
             break
