@@ -76,9 +76,13 @@ class _Archive:
 
 def _writer(folder: str, file_bytes: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, shard, number, last, done = None, None, 0, None, []
+        archive, shard, number, last, noted, done = None, None, 0, None, (None, None, None), []
         for batch in batches:
-            for at, page_id, url, html, response in zip(*(batch[c].to_pylist() for c in ("shard", "page_id", "url", "html", "response_id"))):
+            for at, page_id, digest, response, url, html in zip(*(column.to_pylist() for column in batch.columns)):
+                if response is not None:  # a note on the pages of this id and digest, which follow
+                    noted = page_id, digest, response
+                    continue
+                response = noted[2] if noted[:2] == (page_id, digest) else page_id
                 if archive and (at != shard or archive.size >= file_bytes):
                     done.append(archive.close())
                     archive, number = None, number + 1 if at == shard else 0
@@ -96,24 +100,32 @@ def _writer(folder: str, file_bytes: int, date: str):
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Write ``pages(page_id, url, html)`` to ``folder`` (a URI all tasks can write to) and return the manifest."""
+    """Write ``pages(page_id, url, html)`` to ``folder`` (a URI all tasks can write to) and return the manifest.
+
+    Payloads are shuffled once, to their shards. Which page a repeated payload
+    refers to is found from digests alone and sent to the shard as a note.
+    """
     body = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", body.alias("html"), F.sha1(body.cast("binary")).alias("digest"))
-    shared = pages.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
+    pages = pages.select("page_id", F.unhex(F.sha1(body.cast("binary"))).alias("digest"), "url", body.alias("html"))
+    digests = store(pages.select("page_id", "digest", F.octet_length("html").alias("size")), "digests")
+    shared = digests.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    low, high = digests.agg(F.min("page_id"), F.max("page_id")).first()
     width = ((high or 0) - (low or 0)) // CELLS + 1
     cell = F.coalesce(F.expr(f"cast((page_id - {low or 0}L) div {width}L as int)"), F.lit(0))
-    sizes = dict(pages.groupBy(cell.alias("cell")).agg(F.sum(F.octet_length("html") + 512)).collect())
+    sizes = dict(digests.groupBy(cell.alias("cell")).agg(F.sum(F.col("size") + 512)).collect())
     shard, held, shards = 0, 0, []
     for number in range(CELLS + 1):
         if held >= SHARD_BYTES:
             shard, held = shard + 1, 0
         held += sizes.get(number, 0)
         shards.append(shard)
-    placed = (pages.join(shared, "digest", "left").withColumn("response_id", F.coalesce("response_id", "page_id"))
-              .withColumn("shard", F.element_at(F.lit(shards), cell + 1)))
-    return store(placed.repartition(shard + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
-                 .select("shard", "page_id", "url", "html", "response_id").mapInArrow(_writer(folder, file_bytes, date), _MANIFEST), "manifest")
+    place = F.element_at(F.lit(shards), cell + 1).alias("shard")
+    notes = (digests.join(shared.where("response_id IS NOT NULL"), "digest")
+             .select(place, "page_id", "digest", "response_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")))
+    placed = pages.select(place, "page_id", "digest", F.lit(None).cast(notes.schema["response_id"].dataType).alias("response_id"), "url", "html")
+    return store(placed.union(notes).repartition(shard + 1, "shard")
+                 .sortWithinPartitions("shard", "page_id", "digest", F.desc_nulls_last("response_id"), "url")
+                 .mapInArrow(_writer(folder, file_bytes, date), _MANIFEST), "manifest")
 
 
 def _records(file) -> Iterator[tuple[dict[str, str], bytes]]:
