@@ -24,6 +24,10 @@ from soundfield.llm.storage import passes, read_table, sieve, store
 
 REGISTERS, BAND_ROWS = 128, 4
 SIMILAR_PERCENT = 75
+#: Comparisons of crowded buckets with hubs, which join most of a large group, before all that is left is compared.
+HUB_TURNS = 2
+#: Shingles of a block, the unit in which crowded buckets are compared in full.
+BLOCK_ITEMS = 1 << 18
 
 
 def super_minhash(value: np.ndarray, owner: np.ndarray, docs: int) -> np.ndarray:
@@ -116,6 +120,103 @@ def _candidates(placed: DataFrame, turn: int) -> DataFrame:
             .select(F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub")).distinct())
 
 
+def _piles(placed: DataFrame) -> DataFrame:
+    """Deal ``placed(node, size, bucket, root)`` so that members of different groups in a bucket meet in some pile.
+
+    A bucket is one pile of ``node, root, pile, side`` if it is small. Else its
+    largest group and the rest are dealt into blocks, and each two blocks make a
+    pile, but for those that hold the largest group only. Buckets of two have
+    been compared, and of buckets with the same members one is enough.
+    """
+    groups = placed.groupBy("bucket", "root").agg(F.sum("size").alias("items"), F.count("*").alias("members"),
+                                                  *[F.bit_xor(F.xxhash64("node", F.lit(name))).alias(name) for name in ("key", "mark")])
+    crowds = (groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.sum("members").alias("members"), F.sum("items").alias("items"),
+                                           F.max(F.struct("items", "root")).alias("top"), F.bit_xor("key").alias("key"), F.bit_xor("mark").alias("mark"))
+              .where("groups > 1 AND members > 2").groupBy("key", "mark", "members")
+              .agg(F.min(F.struct("bucket", "items", "top")).alias("one")).select("one.*"))
+    small = F.col("items") <= BLOCK_ITEMS
+    crowds = crowds.select("bucket", F.when(~small, F.col("top.root")).alias("largest"),
+                           F.when(small, 1).otherwise(F.ceil((F.col("items") - F.col("top.items")) / BLOCK_ITEMS)).cast("long").alias("rest"),
+                           F.when(small, 0).otherwise(F.ceil(F.col("top.items") / BLOCK_ITEMS)).cast("long").alias("more"))
+    drawn, top = F.xxhash64("node", F.lit("block")), F.col("root").eqNullSafe(F.col("largest"))
+    block = F.when(top, F.col("rest") + F.pmod(drawn, F.greatest("more", F.lit(1)))).otherwise(F.pmod(drawn, "rest"))
+    return (placed.join(crowds, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(top, F.col("rest")).otherwise(F.col("rest") + F.col("more")) - 1)))
+            .select("node", "root", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("pile"), (F.col("block") > F.col("other")).alias("side")))
+
+
+def _compare_pile(node: np.ndarray, root: np.ndarray, side: np.ndarray, items: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the groups of a pile, ``items`` being the members' sets one after another.
+
+    With two sides, only members of different sides are compared.
+    """
+    begin = np.cumsum(size) - size
+    _, group, many = np.unique(root, return_inverse=True, return_counts=True)
+    crossed, seen, code, links = side.any(), None, None, []
+    waiting = np.ones(len(node), bool)
+    for at in np.lexsort((group, many[group], side)):
+        waiting[at] = False
+        if crossed and side[at]:
+            break
+        near = waiting & (group != group[at]) & (100 * np.minimum(size, size[at]) >= SIMILAR_PERCENT * np.maximum(size, size[at]))
+        others = np.flatnonzero(near & side if crossed else near)
+        if not len(others):
+            continue
+        if seen is None:
+            values, code = np.unique(items, return_inverse=True)
+            seen = np.zeros(len(values), bool)
+        own = code[begin[at]: begin[at] + size[at]]
+        seen[own] = True
+        if 2 * len(others) > len(node):
+            both = np.add.reduceat(seen[code], begin, dtype=np.int64)[others]
+        else:
+            length = size[others]
+            ends = np.cumsum(length)
+            take = np.repeat(begin[others] - ends + length, length) + np.arange(ends[-1])
+            both = np.add.reduceat(seen[code[take]], ends - length, dtype=np.int64)
+        seen[own] = False
+        for other in others[100 * both >= SIMILAR_PERCENT * (size[at] + size[others] - both)]:
+            if group[other] != group[at]:
+                links.append((int(node[at]), int(node[other])))
+                group[group == group[other]] = group[at]
+    return links
+
+
+def _compare_piles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare whole piles; rows come ordered by pile."""
+    def links(parts: list[pa.RecordBatch]) -> list[tuple[int, int]]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        node, root, side = (rows[name].to_numpy() for name in ("node", "root", "side"))
+        items = rows["items"].combine_chunks()
+        return _compare_pile(node, root, side, items.flatten().to_numpy(), items.value_lengths().to_numpy().astype(np.int64))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        pile = batch["pile"].to_numpy()
+        cuts = [0, *(np.flatnonzero(pile[1:] != pile[:-1]) + 1).tolist(), len(pile)]
+        found = []
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if held and held[-1]["pile"][-1].as_py() != pile[start]:
+                found += links(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+        yield _pairs(found)
+    if held:
+        yield _pairs(links(held))
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["node", "root"])
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between groups that are still apart: every two members of a bucket are compared, and only links leave a task."""
+    return (_piles(placed).join(sets, "node").select("pile", "node", "root", "side", "items")
+            .repartition("pile").sortWithinPartitions("pile").mapInArrow(_compare_piles, "node long, root long"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` -> one row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -123,10 +224,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     marks the document that carries it.
 
     Copies share a node, so a group of any size costs one. Within a bucket of
-    equal bands, members are compared with two hubs rather than with each other,
-    turn after turn, until none finds a link. A hub is a member that many others
-    share bands with: in a group of edited copies, that is one near the original,
-    to which a copy is likelier linked than to another copy.
+    equal bands, members are first compared with two hubs rather than with each
+    other, for a few turns. A hub is a member that many others share bands with:
+    in a group of edited copies, that is one near the original, to which a copy
+    is likelier linked than to another copy. Members that are in different groups
+    after that are all compared with each other.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -144,17 +246,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     weights = members.join(crowds, "bucket").groupBy("node").agg(F.sum("crowd").alias("weight"))
     members = store(members.join(weights, "node"), "members")
 
-    links, groups, turn = None, None, 0
-    while True:
-        placed = members.withColumn("root", F.col("node")) if groups is None else (
-            members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        near = _candidates(placed, turn)
-        found = store(_links(near, sets), "links")
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else groups.select("node", "root").union(found)
-        groups = components(links)
-        turn += 1
+    placed, links = members.withColumn("root", F.col("node")), None
+    for turn in range(HUB_TURNS + 1):
+        found = store(_links(_candidates(placed, turn), sets) if turn < HUB_TURNS else _remaining_links(placed, sets), "links")
+        if turn == 0 or not found.isEmpty():
+            links = found if links is None else groups.select("node", "root").union(found)
+            groups = components(links)
+            placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     named = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))

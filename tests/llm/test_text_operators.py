@@ -68,6 +68,19 @@ def test_near_duplicate_groups_equal_brute_force(spark, docs):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {(i, len(s), group[i], group[i] == i) for i, s in sets}
 
 
+def test_pairs_among_many_look_alikes_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ITEMS", 20_000, raising=False)
+    common, rows = prose(60, 300), []
+    for i in range(600):  # a common text and an own end: alike by 0.73, and by 0.77 in the first 40 pairs
+        shared = prose(1000 + (i // 2 if i < 80 else i), 8, "ba du ge fi no")
+        rows.append((i, f"{common} {shared} {prose(3000 + i, 46, 'ba du ge fi no')}"))
+    sets = [shingle_set(t) for _, t in rows]
+    alike = {(a, b) for a in range(600) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert alike == {(i + 1, i) for i in range(0, 80, 2)}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found if not r["kept"]} == alike
+
+
 def test_repeated_passages_equal_brute_force(docs):
     texts = [(i, (t or "").encode()) for i, t, *_ in corpus()]
     seen: dict[bytes, int] = {}
