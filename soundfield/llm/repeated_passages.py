@@ -16,6 +16,8 @@ Sorting all suffixes of a corpus would move each byte many times over. Instead:
 3. Of the rest, one copy each is brought together by anchor. There the suffixes
    are sorted by the polynomial hash of their first 200 bytes, so that repeated
    strings become neighbours, and neighbours are verified with a second hash.
+   An anchor with too many stretches for one task, such as a common line in ever
+   new surroundings, has both hashes of each string counted by all tasks instead.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from soundfield.llm.hashing import BASES, BLOCK_BYTES, Block, Substrings, blocks
 from soundfield.llm.storage import passes, read_table, sieve, store
 
 PASSAGE, ANCHOR = 200, 32
-#: Stretches of one anchor that are sorted together; larger groups are dealt out by position.
+#: Stretches of one anchor that are sorted together; of larger groups the strings are counted by their hashes.
 GROUP_ROWS = 20_000
 
 
@@ -109,17 +111,34 @@ def _bodies(chosen):
     return found
 
 
+def _strings(chosen):
+    """Both hashes of each string of the chosen stretches, with its stretch and its place there."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            for block in blocks(batch.column(1)):
+                doc, start, offset, count, _, body = stretches(block)
+                on = passes(chosen.value, body ^ ids[doc + block.first].view(np.uint64) ^ _place(start, offset, count).view(np.uint64))
+                if not on.any():
+                    continue
+                begin, count, body = (block.starts[doc] + start)[on], count[on], body[on]
+                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(begin, count) + inner
+                prefix, proof = (Substrings(block.data, base).hash(at, at + PASSAGE).view(np.int64) for base in BASES)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (prefix, proof, np.repeat(body.view(np.int64), count), inner)],
+                                                 names=["prefix", "proof", "body", "inner"])
+    return found
+
+
 def _sorted_suffixes(rows: pa.Table) -> pa.RecordBatch:
     """For each stretch, the first and last of its strings that recur in another stretch (or in a copy of it)."""
-    column = {name: rows[name].to_numpy() for name in ("body", "place", "copies", "part", "parts")}
+    column = {name: rows[name].to_numpy() for name in ("body", "place", "copies")}
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
-    count, offset = column["place"] & 255, (column["place"] >> 8) & 255
+    count = column["place"] & 255
     length = count + PASSAGE - 1
     begin = np.cumsum(length) - length
     owner = np.repeat(np.arange(len(count)), count)
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    mine = (offset[owner] - inner) % column["parts"][owner] == column["part"][owner]
-    owner, inner = owner[mine], inner[mine]
     start = begin[owner] + inner
     prefix = Substrings(data).hash(start, start + PASSAGE)
     order = np.argsort(prefix, kind="stable")
@@ -189,19 +208,24 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                                        F.min(F.struct("doc_id", "place")).alias("at"))
     bodies = store(bodies.select("body", "copies", "anchor", "at.*"), "bodies")
     groups = bodies.groupBy("anchor").agg(F.count("*").alias("members"))
-    settled = (bodies.join(groups.where("members = 1"), "anchor").where("copies > 1")
+    crowded = F.col("members") > GROUP_ROWS
+    settled = (bodies.join(groups.where((F.col("members") == 1) | crowded), "anchor").where("copies > 1")
                .select("body", F.lit(0).cast("long").alias("low"), (F.col("place").bitwiseAND(255) - 1).alias("high")))
 
-    open_ = store(bodies.join(groups.where("members > 1"), "anchor"), "open")
-    spot = F.col("body").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.col("place"))
-    chosen = context.broadcast(sieve(open_.select(spot.alias("spot")), "spot"))
-    parts = F.least(F.lit(PASSAGE - ANCHOR + 1), F.ceil(F.col("members") / GROUP_ROWS)).cast("long")
+    several = store(bodies.join(groups.where("members > 1"), "anchor"), "open")
+    open_, crowds = several.where(~crowded), several.where(crowded)
+    spot = F.col("body").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.col("place")).alias("spot")
+    chosen = context.broadcast(sieve(open_.select(spot), "spot"))
     together = (texts.select("doc_id", "text").mapInArrow(_bodies(chosen), "body long, bytes binary").join(open_, "body")
-                .withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                .select("body", "place", "copies", "part", "parts", "bytes", F.xxhash64("anchor", "part").alias("group")))
-    unsettled = (together.repartition("group").sortWithinPartitions("group")
-                 .mapInArrow(_sort_groups, "body long, low long, high long")
-                 .groupBy("body").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+                .select("body", "place", "copies", "bytes", F.xxhash64("anchor").alias("group")))
+    ranges = together.repartition("group").sortWithinPartitions("group").mapInArrow(_sort_groups, "body long, low long, high long")
+    if not crowds.isEmpty():
+        # Strings let pass by chance do no harm: they recur only if they are equal to others.
+        strings = store(texts.select("doc_id", "text").mapInArrow(_strings(context.broadcast(sieve(crowds.select(spot), "spot"))),
+                                                                  "prefix long, proof long, body long, inner long"), "strings")
+        again = strings.groupBy("prefix", "proof").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        ranges = ranges.union(strings.join(again, ["prefix", "proof"]).select("body", F.col("inner").alias("low"), F.col("inner").alias("high")))
+    unsettled = ranges.groupBy("body").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
     start = F.shiftright("place", 16)
     span = F.shiftleft(start + F.col("low"), 32) + start + F.col("high") + PASSAGE

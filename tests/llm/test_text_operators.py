@@ -81,8 +81,9 @@ def test_pairs_among_many_look_alikes_are_linked(spark, monkeypatch):
     assert {(r["doc_id"], r["component_id"]) for r in found if not r["kept"]} == alike
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    texts = [(i, (t or "").encode()) for i, t, *_ in corpus()]
+def assert_repeats_are_cut(docs, rows: list[tuple]) -> int:
+    """Compare with brute force; returns the bytes cut."""
+    texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen: dict[bytes, int] = {}
     for _, t in texts:
         for at in range(len(t) - 199):
@@ -96,7 +97,29 @@ def test_repeated_passages_equal_brute_force(docs):
         expected.append((i, len(t), int(gone.sum()), runs, np.frombuffer(t, np.uint8)[~gone].tobytes()))
     found = [(r["doc"]["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_passages.without_repeats(docs).collect()]
     assert sorted(found) == sorted(expected)
-    assert sum(x[2] for x in expected) > 5000
+    return sum(x[2] for x in expected)
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    assert assert_repeats_are_cut(docs, corpus()) > 5000
+
+
+def test_a_common_line_does_not_gather_its_surroundings_in_one_task(spark, monkeypatch):
+    sort_groups = repeated_passages._sort_groups
+
+    def watched(batches):
+        def small():
+            for batch in batches:
+                assert max(np.unique(batch["group"].to_numpy(), return_counts=True)[1], default=0) <= 50
+                yield batch
+        return sort_groups(small())
+
+    monkeypatch.setattr(repeated_passages, "GROUP_ROWS", 50)
+    monkeypatch.setattr(repeated_passages, "_sort_groups", watched)
+    line = prose(70, 30)[:140]
+    rows = [(i, f"{prose(2000 + i, 40)} {line} {prose(4000 + i // (2 if i < 40 else 1), 40)}") for i in range(300)]
+    rows += [(300 + i, rows[100 + i][1][:400]) for i in range(20)]
+    assert assert_repeats_are_cut(spark.createDataFrame(rows, "doc_id long, text string"), rows) > 5000
 
 
 def test_packing_keeps_every_token_once(docs):
