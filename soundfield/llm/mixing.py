@@ -9,7 +9,8 @@ one small aggregate a step; a document's rate follows from its probabilities and
 the steps so far, so rates are never stored or collected.
 
 The mix is as large as it must be for the best-supplied domain to keep rate 1,
-so documents are repeated rather than lost. Domains without a target go.
+so documents are repeated rather than lost. Domains without a target keep their
+own supply, outside the shares; only those whose target is 0 go.
 
 Null texts count as empty: they have no words and the rates of their likeliest
 domain. Repeated rows count each. With no labels, every rate is 1.
@@ -53,17 +54,22 @@ def _dot(vector: np.ndarray) -> Column:
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray) -> Column:
-    """The rate of a row of ``members(words, shares)`` so that domain totals are as ``targets``, in proportion."""
+    """The rate of a row of ``members(words, shares)`` so that domain totals are as ``targets``, in proportion.
+
+    A domain whose target is NaN keeps its supply.
+    """
     k = len(targets)
     pairs = [F.sum(F.col("words") * F.get("shares", F.lit(i)) * F.get("shares", F.lit(j))) for i in range(k) for j in range(k)]
     overlap = np.array([x or 0.0 for x in members.agg(*pairs).first()]).reshape(k, k)
     supply = overlap.sum(1)
     present = (supply > 0) & (targets > 0)
     rate = F.lit(1.0)
-    if not present.any():
+    wanted = np.where(present, targets, 0)
+    if present.any():
+        wanted *= (supply[present] / wanted[present]).max()
+    wanted = np.where(np.isnan(targets), supply, wanted)
+    if not wanted.any():
         return rate
-    wanted = np.where(present, targets, 0) / targets[present].sum()
-    wanted *= (supply[present] / wanted[present]).max()
     scale = np.linalg.pinv(overlap + np.eye(k) * 1e-9 * supply.sum())
     totals = supply
     for _ in range(STEPS):
@@ -86,7 +92,7 @@ def mix(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], sampl
         return rows.select("doc", F.lit(0).cast("long").alias("words"), F.array().cast("array<double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     members = store(rows.mapInArrow(_memberships(docs.sparkSession.sparkContext.broadcast(model)),
                                     f"doc {rows.schema['doc'].dataType.simpleString()}, words long, shares array<double>"), "members", compression="zstd")
-    rate = fit_rates(members, np.array([shares.get(x, 0.0) for x in model.languages]))
+    rate = fit_rates(members, np.array([shares.get(x, np.nan) for x in model.languages]))
     draw = F.pmod(F.xxhash64("doc.doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 

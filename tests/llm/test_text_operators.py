@@ -200,6 +200,14 @@ def test_mixing_meets_the_targets(spark):
     assert len(mixed) == 501 and min(r["copies"] for r in mixed) >= 1
 
 
+def test_domains_without_a_target_stay_and_those_of_target_zero_go(spark):
+    sounds = ["ka lo mi ren", "schu zen pfa ött", "biq dwo fyx gju"]
+    docs = spark.createDataFrame([(i, prose(i, 40, sounds[i % 3]), "abc"[i % 3]) for i in range(300)], "doc_id long, text string, own string")
+    for shares, least in (({"a": 0.6, "b": 0.4}, 1), ({"a": 0.6, "b": 0.4, "c": 0.0}, 0)):
+        copies = [r["copies"] for r in mixing.mix(docs, docs.selectExpr("doc_id", "own AS domain"), shares).where("doc.own = 'c'").collect()]
+        assert len(copies) == 100 and set(copies) == {least}
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 16)).round(3)
