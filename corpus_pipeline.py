@@ -26,9 +26,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; those without an id stay."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    """Keep the first document of each group of near duplicates; those without an id stay.
+
+    An id may stand for several texts, so documents are told apart by both.
+    """
+    key = ["doc_id", "text_key"]
+    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id", "root").agg(F.min("text_key").alias("text_key")).select(key)
+    found = docs.withColumn("text_key", F.xxhash64("text")).join(kept, key, "left_semi").dropDuplicates(key)
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where("doc_id IS NULL"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -73,8 +73,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = pa.array(bands[size > 0].ravel().view(np.int64))
             ends = np.concatenate([[0], np.cumsum((size > 0) * bands.shape[1])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(block.first, block.docs), pa.array(size), pa.array(_set_keys(value, owner, block.docs)),
-                 pa.ListArray.from_arrays(pa.array(ends), flat)], names=["doc_id", "n_shingles", "node", "bands"])
+                [ids.slice(block.first, block.docs), batch.column(2).slice(block.first, block.docs), pa.array(size), pa.array(_set_keys(value, owner, block.docs)),
+                 pa.ListArray.from_arrays(pa.array(ends), flat)], names=["doc_id", "text_key", "n_shingles", "node", "bands"])
 
 
 def _sets_of(wanted):
@@ -218,10 +218,11 @@ def _remaining_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` -> one row per document: ``doc_id, n_shingles, component_id, kept``.
+    """``docs(doc_id, text)`` -> one row per document: ``doc_id, text_key, root, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest doc_id of the document's group, and ``kept``
-    marks the document that carries it.
+    marks the document that carries it. Where different texts share a doc_id,
+    ``text_key``, the text's xxhash64, tells them apart and ``root`` their groups.
 
     Copies share a node, so a group of any size costs one. Within a bucket of
     equal bands, members are first compared with two hubs rather than with each
@@ -232,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    signed = store(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, bands array<long>"), "signed")
+    signed = store(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_signatures, "doc_id long, text_key long, n_shingles long, node long, bands array<long>"), "signed")
     banded = signed.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
     members = store(banded.join(shared.select("bucket"), "bucket").distinct(), "members")
@@ -256,13 +257,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     named = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = named.join(least, "root").select("node", "component_id")
+    named = named.join(least, "root").select("node", "root", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (signed.drop("bands").join(named, "node")
-            .select("doc_id", "n_shingles", own.alias("component_id"))
+            .select("doc_id", "text_key", "root", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicate_groups(read_table(spark, root, "documents"))
+    return near_duplicate_groups(read_table(spark, root, "documents")).drop("text_key", "root")

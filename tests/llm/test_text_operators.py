@@ -278,6 +278,12 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, docs):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
 
 
+def test_texts_that_share_an_id_are_all_kept(spark):
+    texts = [(1, prose(80, 50)), (1, prose(81, 50)), (1, prose(81, 50)), (2, prose(82, 50)), (3, prose(80, 50))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept)) == sorted({*texts[:4]})
+
+
 def test_shingles_of_long_and_odd_texts():
     texts = [t for _, t, *_ in corpus()]
     sizes = np.concatenate([np.bincount(hashing.shingles(b)[1], minlength=b.docs) for b in hashing.blocks(pa.array(texts), 2000)])
