@@ -89,6 +89,35 @@ def hourly_average(peaks: DataFrame, keys: list[str] | None = None) -> DataFrame
             .groupBy(*k, "date", "hour").agg(*_mean()))
 
 
+def hourly_corrections(known: DataFrame, missed: DataFrame) -> DataFrame:
+    """Rows of the hourly report over ``known`` peaks that ``missed`` ones change:
+    a peak is new or louder than known. ``streamed_*`` are the figures before."""
+    before, after = F.col("peak_db").alias("_before"), F.col("peak_db").alias("_after")
+    both = (known.select(*PEAK_KEY, before, after)
+            .unionByName(missed.select(*PEAK_KEY, F.lit(None).cast("double").alias("_before"), after)))
+    peaks = both.groupBy(*PEAK_KEY).agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+    changed = F.col("_before").isNull() | (F.col("_after") > F.col("_before"))
+    return (peaks.withColumn("date", utc_date(F.col("ts"))).withColumn("hour", utc_hour(F.col("ts")))
+            .groupBy(*REPORT_KEY, "date", "hour")
+            .agg(F.avg("_before").alias("streamed_avg_db"), F.count("_before").alias("streamed_n_peaks"),
+                 *_mean("_after"), F.bool_or(changed).alias("_changed"))
+            .filter("_changed").drop("_changed"))
+
+
+def hourly_against_usual(peaks: DataFrame, days: int = 7) -> DataFrame:
+    """Each place's hourly mean beside the mean of all its peaks in the same hour
+    of the ``days`` dates before. Peaks are summed per hour first, so the window
+    over a place's dates holds one row per date."""
+    hour = [*PLACE, "hour"]
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    sums = (peaks.withColumn("date", utc_date(F.col("ts"))).withColumn("hour", utc_hour(F.col("ts")))
+            .groupBy(*hour, "date").agg(*_mean(), F.sum("peak_db").alias("_sum")))
+    before = Window.partitionBy(*hour).orderBy(day).rangeBetween(-days, -1)
+    return (sums.withColumn("usual_peaks", F.coalesce(F.sum("n_peaks").over(before), F.lit(0)))
+            .withColumn("usual_db", F.sum("_sum").over(before) / F.sum("n_peaks").over(before))
+            .select(*PLACE, "date", "hour", "avg_db", "n_peaks", "usual_db", "usual_peaks"))
+
+
 def daily_average(peaks: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Mean peak per key and UTC date, over all the day's peaks."""
     k = keys or REPORT_KEY

@@ -106,7 +106,7 @@ def write_rejects(spark: SparkSession, root: str) -> DataFrame:
         W.decode_sensor_messages(messages, keep=("received_at", "mqtt_topic", "payload")))
     full = judged.select("msg_id", "received_at", "mqtt_topic", "payload", "reject_reason")
     folder = S.write_rejects(full, new_work_dir(spark, "rejects"))
-    return S.read_rejects(spark, folder).select("msg_id", "received_at", "mqtt_topic", "payload",
+    return S.read_rejects(spark, folder, full.schema).select("msg_id", "received_at", "mqtt_topic", "payload",
                                                 "reject_reason")
 
 

@@ -18,18 +18,19 @@ from soundfield.sources import topic as TP
 from soundfield.sources.tables import stream_table
 from soundfield.streaming.condition import ConditionStream
 from soundfield.streaming.exposure import ExposureStream
+from soundfield.streaming.live import NoiseIncidents, RunningHours
 from soundfield.streaming.reports import ReportStream, run_report_stream
 from soundfield.streaming.traces import run_trace_stream
 
 
 def report_stream(spark: SparkSession, root: str, source_root: str | None = None,
-                  max_files: int | None = None) -> ReportStream:
+                  max_files: int | None = None, kind: type[ReportStream] = ReportStream) -> ReportStream:
     """Run the report stream over the enriched topic replay in ``source_root``
     (default: the table folder ``root``) to completion."""
     work = new_work_dir(spark, "report-stream")
     source = (TP.read_topic(spark, source_root, max_files_per_trigger=max_files) if source_root
               else stream_table(spark, root, "enriched_records", TOPIC_RECORD, max_files))
-    return run_report_stream(spark, source, f"{work}/out", f"{work}/checkpoint")
+    return run_report_stream(spark, source, f"{work}/out", f"{work}/checkpoint", kind=kind)
 
 
 def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +39,8 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    return report_stream(spark, root).table("readings").select(
+    """First arrivals of readings with a position; the peaks also count those without one."""
+    return report_stream(spark, root).table("readings").dropna(subset=["lat", "lon"]).select(
         "lat", "lon", "db", "ts", "kafka_partition", "kafka_offset")
 
 
@@ -75,6 +77,21 @@ def stream_reports(spark: SparkSession, root: str) -> DataFrame:
         *REPORT_KEY, "date", "hour", "avg_db", "n_peaks")
 
 
+def stream_running_hourly_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean peaks per place, bands and hour as they stand after the last batch, open hours included."""
+    return report_stream(spark, root, kind=RunningHours).figures()
+
+
+def stream_noise_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents of exceeded thresholds, each published once it is over."""
+    return report_stream(spark, root, kind=NoiseIncidents).table("incidents")
+
+
+def reconcile_hourly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the streamed hourly report that late records correct, before and after."""
+    return report_stream(spark, root).reconcile()
+
+
 def stream_enrich(spark: SparkSession, root: str, live_dimensions: bool = False) -> DataFrame:
     """Enrich the reading topic continuously; each micro-batch is enriched and
     published on its own (no state between records)."""

@@ -141,6 +141,10 @@ def place_weekly_average(spark: SparkSession, root: str) -> DataFrame:
     return R.weekly_average(peaks(spark, root), PLACE)
 
 
+def hourly_against_usual(spark: SparkSession, root: str) -> DataFrame:
+    return R.hourly_against_usual(peaks(spark, root))
+
+
 def recent_peaks(spark: SparkSession, root: str) -> DataFrame:
     return R.recent(peaks(spark, root), RECENT_AS_OF)
 

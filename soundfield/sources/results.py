@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soundfield.schemas import PEAK_VIEW
+
 #: CSV settings that keep text exact: quotes doubled, padding kept, fields
 #: with separators or line breaks quoted, and null written as ``\N`` so that it
 #: stays apart from empty text (written as ``""``).
@@ -97,7 +99,7 @@ def store_peaks(peaks: DataFrame, path: str) -> str:
 def read_peaks(spark: SparkSession, path: str, first_date=None, last_date=None) -> DataFrame:
     """Stored peaks, optionally only the dates in ``[first_date, last_date]``;
     the date filter prunes partitions, so other dates are never read."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(T.StructType(PEAK_VIEW.fields + [T.StructField("date", T.DateType())])).parquet(path)
     if first_date is not None:
         df = df.filter(F.col("date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
@@ -115,5 +117,6 @@ def write_rejects(judged: DataFrame, folder: str, reason_col: str = "reject_reas
     return folder
 
 
-def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).drop("reason")
+def read_rejects(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Stored rejects with the schema of the judged rows; no rows if nothing was ever rejected."""
+    return spark.read.schema(schema).parquet(folder)

@@ -37,7 +37,8 @@ from soundfield.functions.calendar import iso_week, iso_year, utc_date, utc_hour
 from soundfield.operators import reports as R
 from soundfield.operators import wire as W
 from soundfield.operators.frames import max_before
-from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, READING_IDENTITY, REPORT_KEY
+from soundfield.operators.incidents import noise_incidents
+from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, READING_IDENTITY, REPORT_KEY, TOPIC_RECORD
 from soundfield.streaming import state as S
 
 DEFAULT_DELAY_SECONDS = 60
@@ -193,14 +194,8 @@ class ReportStream:
             return
         lo, hi = _ts_lit(old_wm), _ts_lit(new_wm)
         # readings whose instant the watermark just passed: their peaks are final
-        readings = S.read_dated(spark, self.root, "readings", _day(old_wm), _day(new_wm))
-        if readings is not None:
-            closing = _between(readings, old_wm, new_wm)
-            # stored readings are already unique per (lat, lon, db, ts): the seen-set
-            # removes repeats, and a repeat arriving after its entry expired is late
-            events = R.flatten_pois(closing.select("lat", "lon", "db", "ts", "exceeded", "noise_level",
-                                                   "time_of_day", "pois"))
-            peaks = R.peaks_from_events(events)
+        peaks = self._peaks_between(old_wm, new_wm)
+        if peaks is not None:
             S.write_dated(peaks.withColumn("date", utc_date(F.col("ts"))), out, "peaks", batch_id)
         for kind in WINDOWS:
             # only windows ending in (old_wm, new_wm] close now, the first of them
@@ -216,6 +211,19 @@ class ReportStream:
             S.write_batch(closed, out, kind, batch_id)
         self._snapshots(batch_id, old_wm, new_wm, newest, out)
 
+    def _peaks_between(self, start, end) -> DataFrame | None:
+        """Peaks of the stored readings with ``start <= ts < end``, None if no date of them is stored.
+
+        Stored readings are already unique per (lat, lon, db, ts): the seen-set
+        removes repeats, and a repeat arriving after its entry expired is late.
+        """
+        readings = S.read_dated(self.spark, self.root, "readings", _day(start), _day(end))
+        if readings is None:
+            return None
+        events = R.flatten_pois(_between(readings, start, end).select(
+            "lat", "lon", "db", "ts", "exceeded", "noise_level", "time_of_day", "pois"))
+        return R.peaks_from_events(events)
+
     def _peaks(self, first, last, batch_id: int | None = None, out: str | None = None) -> DataFrame:
         """Stored peaks of the dates ``[first, last]`` (of one batch), those under ``out`` too, or none."""
         found = [S.read_dated(self.spark, root, "peaks", first, last, batch_id=batch_id)
@@ -265,29 +273,78 @@ class ReportStream:
 
     # -- reading the outputs -----------------------------------------------
 
-    def table(self, name: str) -> DataFrame | None:
+    def _nothing(self, name: str) -> DataFrame:
+        """The table ``name`` without rows, as it is before anything was written to it."""
+        records = W.decode_enriched(self.spark.createDataFrame([], TOPIC_RECORD))
+        peaks, instant = R.peak_noise(records), F.col("ts").alias("watermark")
+        if name in WINDOWS:
+            return window_report(peaks, name)
+        return {
+            "late": lambda: records.select("kafka_partition", "kafka_offset", "kafka_ts", "ts", instant),
+            "marked": lambda: records.select("*", instant, F.lit(True).alias("late")),
+            "readings": lambda: R.dedupe_readings(records).drop("copies").withColumn("date", utc_date(F.col("ts"))),
+            "peaks": lambda: peaks.withColumn("date", utc_date(F.col("ts"))),
+            "incidents": lambda: noise_incidents(peaks),
+            "loudest": lambda: R.loudest_places(peaks, _FAR_FUTURE, self.lookback, self.top_k),
+            "quiet": lambda: R.longest_quiet_streak(peaks, _FAR_FUTURE),
+            "progress": lambda: self.spark.createDataFrame([], S.PROGRESS),
+        }[name]()
+
+    def table(self, name: str) -> DataFrame:
         found = [S.read_batches(self.spark, root, name) for root in (self.root, self._closing()[0])]
-        found = [df.drop("batch") for df in found if df is not None]
-        return reduce(DataFrame.unionByName, found) if found else None
+        found = [df.drop("batch") for df in found if df is not None and "batch" in df.columns]
+        return reduce(DataFrame.unionByName, found) if found else self._nothing(name)
 
     def snapshot(self, name: str) -> DataFrame:
         """The snapshot written last: when the input was finished, or else by the newest batch."""
         df = S.read_batches(self.spark, self._closing()[0], name)
         if df is None:
             df = S.read_batches(self.spark, self.root, name)
+        if df is None:
+            return self._nothing(name)
         newest = df.agg(F.max("batch")).first()[0]
         return df.filter(F.col("batch") == newest).drop("batch")
 
+    def corrections(self) -> DataFrame:
+        """Rows of the hourly report that the records set aside as late would change, before and after.
+
+        Only the dates of late records are read. A late copy of a reading that
+        arrived in time changes nothing.
+        """
+        late = R.dedupe_readings(self.table("marked").filter("late"), need_position=False).drop("copies", "watermark", "late")
+        days = late.agg(F.min(utc_date(F.col("ts"))), F.max(utc_date(F.col("ts")))).first()
+        known = S.read_dated(self.spark, self.root, "readings", *days) if days[0] else None
+        if known is None:
+            known = self._nothing("readings")
+        same = reduce(and_, [late[c].eqNullSafe(known[c]) for c in READING_IDENTITY])
+        missed = R.peaks_from_events(R.flatten_pois(late.join(known, same, "left_anti")))
+        return R.hourly_corrections(self._peaks(*days, out=self._closing()[0]), missed)
+
+    def reconcile(self) -> DataFrame:
+        """Store the corrections beside the hourly report, whose other rows stay as they are, and return them."""
+        path = f"{self._closing()[0]}/corrected-hourly"
+        self.corrections().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def reconciled_hourly(self) -> DataFrame:
+        """The hourly report with its stored corrections put in place."""
+        key = [*REPORT_KEY, "date", "hour"]
+        report = self.table("hourly").select(*key, "avg_db", "n_peaks")
+        fixed = self.spark.read.parquet(f"{self._closing()[0]}/corrected-hourly")
+        same = reduce(and_, [report[c].eqNullSafe(fixed[c]) for c in key])
+        return report.join(fixed, same, "left_anti").unionByName(fixed.select(report.columns))
+
     def progress(self) -> DataFrame:
         return self.table("progress")
 
 
 def run_report_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str,
                       delay_seconds: int = DEFAULT_DELAY_SECONDS, finish: bool = True,
-                      trigger: dict | None = None) -> ReportStream:
+                      trigger: dict | None = None, kind: type[ReportStream] = ReportStream) -> ReportStream:
     """Start the report stream over a streaming DataFrame of topic records and
-    wait for it; with ``finish`` (finite replays) close all windows at the end."""
-    job = ReportStream(spark, root, delay_seconds)
+    wait for it; with ``finish`` (finite replays) close all windows at the end.
+    ``kind`` is the job that turns the records taken in into figures."""
+    job = kind(spark, root, delay_seconds)
     query = (source.writeStream.foreachBatch(lambda df, bid: job.process(df, bid))
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
