@@ -171,8 +171,11 @@ def _reader(folder: str):
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
-    """The records of the files that a manifest lists, each response checked against its digest."""
-    return manifest.select("name").repartition("name").mapInArrow(
+    """The records of the files that a manifest lists, each response checked against its digest.
+
+    The manifest is tiny, so the number of partitions is stated: files are read by as many tasks.
+    """
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(
         _reader(folder), "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary")
 
 

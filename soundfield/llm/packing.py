@@ -36,7 +36,8 @@ SLACK = 8
 KNOWN_WORDS = 800_000
 
 #: White space may be added between a letter or digit and the marks that end a word: tokens end there anyway.
-_LAST_MARKS = re.compile(r"[!-&(-/:;=?@\[-`{}~](?<=[^\W_].)[!-&(-/:;=?@\[-`{}~]*(?=\s)")
+#: Not so behind a dotted capital I, whose lower-case form ends in a combining dot that joins the mark.
+_LAST_MARKS = re.compile(r"[!-&(-/:;=?@\[-`{}~](?<=[^\W_İ].)[!-&(-/:;=?@\[-`{}~]*(?=\s)")
 
 
 class WordTokens:
