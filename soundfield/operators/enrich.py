@@ -164,3 +164,18 @@ def enrich(readings: DataFrame, pois: DataFrame, noise_bands: DataFrame,
             .transform(lambda d: classify_noise(d, noise_bands))
             .transform(lambda d: classify_time_of_day(d, day_periods, wrap=wrap))
             .transform(lambda d: nearby_pois(d, pois, half_width)))
+
+
+def renew_stale(enriched: DataFrame, pois: DataFrame, noise_bands: DataFrame, day_periods: DataFrame) -> DataFrame:
+    """The enriched readings whose labels or places no longer follow from the
+    lookup tables, with those that do. Places are compared by id and name, in any
+    order; readings without position, level or time are left out."""
+    labels = ["noise_level", "time_of_day", "pois"]
+    kept = enriched.dropna(subset=["lat", "lon", "db", "ts"]).withColumnsRenamed({c: f"_old_{c}" for c in labels})
+
+    def named(places: str) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(places, lambda p: F.struct(p["id"].alias("id"), p["name"].alias("name")))))
+
+    current = (F.col("noise_level").eqNullSafe(F.col("_old_noise_level")) & F.col("time_of_day").eqNullSafe(F.col("_old_time_of_day")) &
+               named("pois").eqNullSafe(named("_old_pois")))
+    return enrich(kept, pois, noise_bands, day_periods).filter(~current).select(*enriched.columns)

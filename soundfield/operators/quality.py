@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundfield.functions.calendar import utc_date
+from soundfield.functions.calendar import iso_week, iso_year, utc_date
+from soundfield.functions.geo import grid_cell
 
 REASONS = ["missing", "negative", "malformed"]
 
@@ -66,3 +67,28 @@ def sensor_longest_gap(valid: DataFrame) -> DataFrame:
                     ((F.unix_micros("ts") - F.unix_micros("_prev")) / F.lit(1_000_000)).alias("gap_s")))
     return gaps.groupBy("sensor_id", "date").agg(F.max("gap_s").alias("longest_gap_s"),
                                                  F.count(F.lit(1)).alias("gaps"))
+
+
+def sensor_neighbour_level(valid: DataFrame, half_width: float = 0.01) -> DataFrame:
+    """Each sensor's weekly mean level and place beside the mean of the sensors
+    around it, whose mean latitude and longitude differ by less than ``half_width``.
+
+    Messages are reduced to one row per sensor and week before sensors meet, on
+    equal weeks and grid cells. A sensor always meets itself, which keeps those
+    without neighbours."""
+    date = utc_date(F.col("ts"))
+    weekly = (valid.dropna(subset=["sensor_id", "lat", "lon"])
+              .groupBy("sensor_id", iso_year(date).alias("iso_year"), iso_week(date).alias("iso_week"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.avg("db").alias("avg_db")))
+    width = 2 * half_width  # wide enough that rounding never parts neighbours by more than one cell
+    cells = [grid_cell(F.col(c), width) for c in ("lat", "lon")]
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    others = (weekly.select("iso_year", "iso_week", F.struct("sensor_id", "lat", "lon", "avg_db").alias("other"), cells[0].alias("_y"), cells[1].alias("_x"))
+              .withColumn("_dy", F.explode(around)).withColumn("_dx", F.explode(around))
+              .select("iso_year", "iso_week", "other", (F.col("_y") + F.col("_dy")).alias("_y"), (F.col("_x") + F.col("_dx")).alias("_x")))
+    near = [F.abs(F.col(c) - F.col("other")[c]) < half_width for c in ("lat", "lon")]
+    own = F.col("sensor_id") == F.col("other.sensor_id")
+    sensor = ["sensor_id", "iso_year", "iso_week", "messages", "lat", "lon", "avg_db"]
+    return (weekly.withColumn("_y", cells[0]).withColumn("_x", cells[1]).join(others, ["iso_year", "iso_week", "_y", "_x"])
+            .filter(own | (near[0] & near[1])).groupBy(*sensor)
+            .agg(F.count(F.when(~own, F.lit(1))).alias("neighbours"), F.avg(F.when(~own, F.col("other.avg_db"))).alias("neighbours_db")))

@@ -247,6 +247,32 @@ def place_hourly_energy_average(peaks: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_peaks")))
 
 
+def weekly_lden(peaks: DataFrame) -> DataFrame:
+    """Per place and ISO week: energy means of day (7-18 h UTC), evening (19-22 h)
+    and night, and the day-evening-night level, in which evenings weigh 5 dB and
+    nights 10 dB more. It is null where one of the three was never measured."""
+    hour, date = utc_hour(F.col("ts")), utc_date(F.col("ts"))
+    energy = F.pow(F.lit(10.0), F.col("peak_db") / F.lit(10.0))
+    parts = {"day_db": (hour.between(7, 18), 12, 0), "evening_db": (hour.between(19, 22), 4, 5),
+             "night_db": ((hour >= 23) | (hour <= 6), 8, 10)}
+    means = [F.avg(F.when(holds, energy)).alias(name) for name, (holds, _, _) in parts.items()]
+    weighted = sum(F.col(name) * F.lit(hours * 10 ** (extra / 10)) for name, (_, hours, extra) in parts.items())
+    return (peaks.withColumn("iso_year", iso_year(date)).withColumn("iso_week", iso_week(date))
+            .groupBy(*PLACE, "iso_year", "iso_week").agg(*means, F.count(F.lit(1)).alias("n_peaks"))
+            .select(*PLACE, "iso_year", "iso_week", *[(10 * F.log10(name)).alias(name) for name in parts],
+                    (10 * F.log10(weighted / 24)).alias("lden_db"), "n_peaks"))
+
+
+def daily_noise_map(readings: DataFrame) -> DataFrame:
+    """Deduplicated readings per UTC date and square of 0.01 degree. Squares are
+    cut by the decimal digits of a coordinate, not by its binary value."""
+    def square(degrees: str):
+        return F.floor(F.col(degrees).cast("decimal(30,15)") * 100).cast("int")
+    return (dedupe_readings(readings.select(*READING_IDENTITY))
+            .groupBy(utc_date(F.col("ts")).alias("date"), square("lat").alias("cell_lat"), square("lon").alias("cell_lon"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("db").alias("avg_db"), F.max("db").alias("max_db")))
+
+
 def exceedance_streaks(peaks: DataFrame) -> DataFrame:
     """Per place and ISO week: the longest run of consecutive UTC hours in which
     the place exceeded its threshold at least once, when that run began (the

@@ -114,6 +114,10 @@ def sensor_daily_quality(spark: SparkSession, root: str) -> DataFrame:
     return Q.sensor_daily_quality(I.judged_messages(spark, root))
 
 
+def sensor_neighbour_level(spark: SparkSession, root: str) -> DataFrame:
+    return Q.sensor_neighbour_level(I.valid_messages(spark, root))
+
+
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_active_sensors(I.judged_messages(spark, root))
 

@@ -216,6 +216,24 @@ def run_enrich_feed(spark: SparkSession, records: DataFrame, pois: DataFrame, no
     return enriched
 
 
+def run_reenrichment(spark: SparkSession, records: DataFrame, pois: DataFrame, noise_bands: DataFrame,
+                     day_periods: DataFrame, sink) -> None:
+    """Publish anew, with their original keys, the enriched records that edits to
+    the lookup tables made stale. ``sink`` is a folder or the options of a broker."""
+    stale = E.renew_stale(W.decode_enriched(records, keep=("kafka_key",)), pois, noise_bands, day_periods)
+    TP.write_topic(W.encode_enriched(stale.select(*TQ.ENRICHED_COLUMNS)).select(
+        F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
+        F.col("kafka_key").alias("key"), "value"), sink, 0)
+
+
+def reenrich_stale_records(spark: SparkSession, root: str) -> DataFrame:
+    """Renewed records as published, apart from the topic they came from."""
+    sink = f"{new_work_dir(spark, 'reenriched')}/topic"
+    run_reenrichment(spark, I.table(spark, root, "enriched_records"), I.pois(spark, root), I.noise_bands(spark, root),
+                     I.day_periods(spark, root), sink)
+    return published_readings(spark, sink)
+
+
 def published_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched readings decoded from the records published to a folder."""
     records = TP.read_published(spark, folder).select(

@@ -148,6 +148,32 @@ SELECT {_P}, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
 FROM ({PEAKS_SQL}) GROUP BY ALL
 """
 
+HOURLY_AGAINST_USUAL_SQL = f"""
+WITH p AS (SELECT *, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour FROM ({PEAKS_SQL})),
+h AS (SELECT {_P}, date, hour, avg(peak_db) AS avg_db, count(*) AS n_peaks FROM p GROUP BY ALL)
+SELECT h.*, avg(p.peak_db) AS usual_db, count(p.peak_db) AS usual_peaks
+FROM h LEFT JOIN p ON h.poi_id IS NOT DISTINCT FROM p.poi_id AND h.poi_name IS NOT DISTINCT FROM p.poi_name
+  AND h.poi_lat IS NOT DISTINCT FROM p.poi_lat AND h.poi_lon IS NOT DISTINCT FROM p.poi_lon
+  AND h.hour = p.hour AND h.date - p.date BETWEEN 1 AND 7 GROUP BY ALL
+"""
+
+_LEVEL = "10 * log10(avg(pow(10, peak_db / 10)) FILTER (hour(ts) {hours}))"
+PLACE_WEEKLY_LDEN_SQL = f"""
+SELECT *, 10 * log10((12 * pow(10, day_db / 10) + 4 * pow(10, (evening_db + 5) / 10) + 8 * pow(10, (night_db + 10) / 10)) / 24) AS lden_db
+FROM (SELECT {_P}, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(weekofyear(ts) AS INTEGER) AS iso_week,
+             {_LEVEL.format(hours="BETWEEN 7 AND 18")} AS day_db, {_LEVEL.format(hours="BETWEEN 19 AND 22")} AS evening_db,
+             {_LEVEL.format(hours="IN (23, 0, 1, 2, 3, 4, 5, 6)")} AS night_db, count(*) AS n_peaks
+      FROM ({PEAKS_SQL}) GROUP BY ALL)
+"""
+
+_SQUARE = "CAST(floor(CAST(CAST({c} AS VARCHAR) AS DECIMAL(30, 15)) * 100) AS INTEGER)"
+DAILY_NOISE_MAP_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, {_SQUARE.format(c="lat")} AS cell_lat, {_SQUARE.format(c="lon")} AS cell_lon,
+       count(*) AS readings, avg(db) AS avg_db, max(db) AS max_db
+FROM (SELECT DISTINCT lat, lon, db, ts FROM ({DECODED_ENRICHED_SQL})
+      WHERE lat IS NOT NULL AND lon IS NOT NULL AND db IS NOT NULL AND ts IS NOT NULL) GROUP BY ALL
+"""
+
 PLACE_DAILY_AVERAGE_SQL = f"""
 SELECT {_P}, CAST(ts AS DATE) AS date, avg(peak_db) AS avg_db, max(peak_db) AS max_db,
        count(*) AS n_peaks
@@ -385,6 +411,15 @@ SELECT 'topic', NULL, NULL, kafka_partition, kafka_offset, ts, lat, lon, db, exc
 FROM ({DECODED_READINGS_SQL}) WHERE NOT malformed
 """
 
+SENSOR_NEIGHBOUR_LEVEL_SQL = f"""
+WITH w AS (SELECT sensor_id, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(weekofyear(ts) AS INTEGER) AS iso_week,
+                  count(*) AS messages, avg(lat) AS lat, avg(lon) AS lon, avg(db) AS avg_db
+           FROM ({_VALID}) WHERE sensor_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL)
+SELECT a.*, count(b.sensor_id) AS neighbours, avg(b.avg_db) AS neighbours_db
+FROM w a LEFT JOIN w b ON a.iso_year = b.iso_year AND a.iso_week = b.iso_week AND a.sensor_id <> b.sensor_id
+  AND abs(a.lat - b.lat) < 0.01 AND abs(a.lon - b.lon) < 0.01 GROUP BY ALL
+"""
+
 SENSOR_DAILY_QUALITY_SQL = f"""
 SELECT sensor_id, CAST(ts AS DATE) AS date, count(*) AS messages,
        count(*) FILTER (WHERE reject_reason IS NULL) AS valid,
@@ -728,6 +763,10 @@ _REFERENCE_SQL = {
     "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
     "place_exceedance_streaks": PLACE_EXCEEDANCE_STREAKS_SQL,
     "place_coverage": PLACE_COVERAGE_SQL,
+    "hourly_against_usual": HOURLY_AGAINST_USUAL_SQL,
+    "place_weekly_lden": PLACE_WEEKLY_LDEN_SQL,
+    "daily_noise_map": DAILY_NOISE_MAP_SQL,
+    "sensor_neighbour_level": SENSOR_NEIGHBOUR_LEVEL_SQL,
     "dashboard_feed": DASHBOARD_FEED_SQL,
     "latest_series": LATEST_SERIES_SQL,
     "stream_watermark": STREAM_WATERMARK_SQL,

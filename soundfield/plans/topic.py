@@ -145,6 +145,14 @@ def hourly_against_usual(spark: SparkSession, root: str) -> DataFrame:
     return R.hourly_against_usual(peaks(spark, root))
 
 
+def place_weekly_lden(spark: SparkSession, root: str) -> DataFrame:
+    return R.weekly_lden(peaks(spark, root))
+
+
+def daily_noise_map(spark: SparkSession, root: str) -> DataFrame:
+    return R.daily_noise_map(I.enriched(spark, root))
+
+
 def recent_peaks(spark: SparkSession, root: str) -> DataFrame:
     return R.recent(peaks(spark, root), RECENT_AS_OF)
 

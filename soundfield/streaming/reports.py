@@ -291,8 +291,9 @@ class ReportStream:
         }[name]()
 
     def table(self, name: str) -> DataFrame:
-        found = [S.read_batches(self.spark, root, name) for root in (self.root, self._closing()[0])]
-        found = [df.drop("batch") for df in found if df is not None and "batch" in df.columns]
+        read = S.read_dated if name in ("readings", "peaks") else S.read_batches
+        found = [read(self.spark, root, name) for root in (self.root, self._closing()[0])]
+        found = [df.drop("batch") for df in found if df is not None]
         return reduce(DataFrame.unionByName, found) if found else self._nothing(name)
 
     def snapshot(self, name: str) -> DataFrame:
