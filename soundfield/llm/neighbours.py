@@ -6,6 +6,10 @@ branches not taken, by the inner product of their centre with the query, and
 yields leaves in the order of promise. How many leaves a query visits is widened
 until sample queries find the wanted share of their true neighbours.
 
+Queries travel to the main branches of the tree, not to single leaves: one row a
+branch with the leaves to visit there. A large branch is split into blocks, which
+many tasks compare at once.
+
 Null or zero vectors, and those holding null or non-finite components or of
 another length than most, take no part. Of repeated ids one row counts. Ties go
 to the smaller id; with few vectors, all are returned. Empty tables give nothing.
@@ -28,8 +32,10 @@ from soundfield.llm.storage import read_table, store
 SAMPLE_ROWS = 20_000
 BRANCHES, LEAF_ROWS = 8, 48
 WANTED_RECALL = 0.96
-#: Rows of a leaf, and queries visiting it, that are compared in one go.
-BLOCK_ROWS = 8_192
+#: Components of the rows of a branch, and of the queries visiting it, that one task holds at once.
+BLOCK_VALUES = 1 << 21
+#: Scores that a task computes before it picks the best of them.
+SCORES = 1 << 22
 
 
 def _k_means(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -53,25 +59,30 @@ class Tree:
 
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
-    leaves: int = 0
+    #: The main branch that each leaf hangs from.
+    branches: list[int] = field(default_factory=list)
+
+    @property
+    def leaves(self) -> int:
+        return len(self.branches)
 
     @classmethod
     def fit(cls, x: np.ndarray) -> Tree:
         tree, rng = cls(), np.random.default_rng(11)
 
-        def grow(rows: np.ndarray) -> int:
+        def grow(rows: np.ndarray, branch: int | None = None) -> int:
             near = None
             if len(rows) > LEAF_ROWS:
                 centres = _k_means(x[rows].copy(), BRANCHES, rng)
                 near = _nearest(x[rows], centres)
             if near is None or np.bincount(near).max() == len(rows):
-                tree.leaves += 1
+                tree.branches.append(branch or 0)
                 return ~(tree.leaves - 1)
             at = len(tree.centres)
             kept = np.unique(near)
             tree.centres.append(centres[kept])
             tree.children.append([])
-            tree.children[at] = [grow(rows[near == k]) for k in kept]
+            tree.children[at] = [grow(rows[near == k], i if branch is None else branch) for i, k in enumerate(kept)]
             return at
 
         grow(np.arange(len(x)))
@@ -118,41 +129,77 @@ def _file(tree):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield batch.append_column("leaf", pa.array(tree.value.leaf_of(_matrix(batch["vector"])).astype(np.int64)))
+                leaf = tree.value.leaf_of(_matrix(batch["vector"])).astype(np.int64)
+                yield batch.append_column("leaf", pa.array(leaf)).append_column("branch", pa.array(np.array(tree.value.branches)[leaf], pa.int64()))
     return file
 
 
 def _visit(tree, visits: int):
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branches = np.array(tree.value.branches)
         for batch in batches:
-            if len(batch):
-                yield batch.append_column("leaf", pa.array([tree.value.visits(q, visits) for q in _matrix(batch["vector"])], pa.list_(pa.int64())))
+            if not len(batch):
+                continue
+            row, branch, leaves = [], [], []
+            for i, query in enumerate(_matrix(batch["vector"])):
+                found = np.array(tree.value.visits(query, visits))
+                for at in np.unique(branches[found]).tolist():
+                    row.append(i)
+                    branch.append(at)
+                    leaves.append(found[branches[found] == at])
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(branch, pa.int64()), pa.array(leaves, pa.list_(pa.int64()))],
+                                             names=["vec_id", "vector", "branch", "leaves"])
     return visit
 
 
+def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Rows but for those with ``count`` equal ones before them, which win every tie."""
+    same = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.argsort(same, kind="stable")
+    turn = np.arange(len(same)) - np.searchsorted(same[order], same[order])
+    return np.sort(order[turn < count])
+
+
 def _best(k: int):
     def best(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out: list[np.ndarray] = [np.zeros((3, 0))]
+        out = [(np.zeros(0),) * 3]
         if len(queries) and len(rows):
-            ids, own = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-            order = np.argsort(ids)
-            ids = ids[order]
-            scores = _matrix(queries["vector"].combine_chunks()) @ _matrix(rows["vector"].combine_chunks())[order].T
-            scores[own[:, None] == ids] = -np.inf
-            if len(ids) > k:
-                bar = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
-            else:
-                bar = np.full(len(own), np.finfo(float).min)
-            found = []
-            for i, row in enumerate(scores):
-                at = np.flatnonzero(row >= max(bar[i], np.finfo(float).min))
-                at = at[np.argsort(-row[at], kind="stable")[:k]]
-                found.append((np.full(len(at), own[i]), ids[at], row[at]))
-            out = [np.concatenate(x) for x in zip(*found)]
-        return pa.table([pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
+            rows = rows.sort_by("vec_id").combine_chunks()
+            x = _matrix(rows["vector"].combine_chunks())
+            kept = _first_copies(x, k + 1)
+            x, ids, leaf = x[kept], rows["vec_id"].to_numpy()[kept], rows["leaf"].to_numpy()[kept]
+            members = {at: np.flatnonzero(leaf == at) for at in np.unique(leaf).tolist()}
+            longest = np.sqrt((x * x).sum(1).max())
+            step = max(1, SCORES // len(ids))
+            for at in range(0, len(queries), step):
+                out.append(_best_of(queries.slice(at, step), x, ids, members, longest, k))
+        return pa.table([pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
     return best
 
 
+def _best_of(queries: pa.Table, x: np.ndarray, ids: np.ndarray, members: dict[int, np.ndarray], longest: float, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best rows of the leaves that each query visits; ``x`` is in the order of ``ids``."""
+    own, y = queries["vec_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
+    leaves = queries["leaves"].combine_chunks()
+    visitor, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
+    order = np.argsort(visited, kind="stable")
+    visitor, visited = visitor[order], visited[order]
+    scores = np.full((len(own), len(ids)), -np.inf)
+    for leaf, rows in members.items():
+        who = visitor[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]
+        scores[who[:, None], rows] = y[who] @ x[rows].T
+    scores[own[:, None] == ids] = -np.inf
+    bar = np.partition(scores, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
+    # Matrix products round equal rows differently, so whatever is as good as the last one is summed anew.
+    slack = np.nan_to_num(np.sqrt((y * y).sum(1)) * longest * 1e-12, posinf=0)
+    query, row = np.nonzero((scores >= (bar - slack)[:, None]) & (scores > -np.inf))
+    score = (y[query] * x[row]).sum(1)
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return own[query[kept]], ids[row[kept]], score[kept]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = WANTED_RECALL) -> DataFrame:
     """``vectors(vec_id, embedding)``, ``queries(vec_id)`` -> ``query_id, rank, vec_id, score``, by inner product.
 
@@ -174,23 +221,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     visits = fitted.calibrate(x, k, recall)
     tree = context.broadcast(fitted)
 
-    filed = store(sound.mapInArrow(_file(tree), "vec_id long, vector array<double>, leaf long"), "filed")
-    asked = (sound.join(queries.select("vec_id").distinct(), "vec_id").mapInArrow(_visit(tree, visits), "vec_id long, vector array<double>, leaf array<long>")
-             .withColumn("leaf", F.explode("leaf")))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    row_blocks = filed.groupBy("leaf").agg(F.count("*").alias("n")).select("leaf", blocks.alias("row_blocks"))
-    query_blocks = asked.groupBy("leaf").agg(F.count("*").alias("n")).select("leaf", blocks.alias("query_blocks"))
-    sizes = store(row_blocks.join(query_blocks, "leaf"), "leaves")
+    filed = store(sound.mapInArrow(_file(tree), "vec_id long, vector array<double>, leaf long, branch long"), "filed")
+    asked = store(sound.join(queries.select("vec_id").distinct(), "vec_id").mapInArrow(
+        _visit(tree, visits), "vec_id long, vector array<double>, branch long, leaves array<long>"), "asked")
+    blocks = F.ceil(F.col("n") * common["width"] / BLOCK_VALUES)
+    row_blocks = filed.groupBy("branch").agg(F.count("*").alias("n")).select("branch", blocks.alias("row_blocks"))
+    query_blocks = asked.groupBy("branch").agg(F.count("*").alias("n")).select("branch", blocks.alias("query_blocks"))
+    sizes = row_blocks.join(query_blocks, "branch")
     number = F.xxhash64("vec_id")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its own kind, met by every block of the other."""
-        return (rows.join(F.broadcast(sizes), "leaf").withColumn(own[:-1], F.pmod(number, F.col(own)))
+        return (rows.join(F.broadcast(sizes), "branch").withColumn(own[:-1], F.pmod(number, F.col(own)))
                 .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
 
-    keys = ["leaf", "row_block", "query_block"]
-    found = (dealt(asked, "query_blocks", "row_blocks").select(*keys, "vec_id", "vector").groupBy(*keys)
-             .cogroup(dealt(filed, "row_blocks", "query_blocks").select(*keys, "vec_id", "vector").groupBy(*keys))
+    keys = ["branch", "row_block", "query_block"]
+    found = (dealt(asked, "query_blocks", "row_blocks").select(*keys, "vec_id", "vector", "leaves").groupBy(*keys)
+             .cogroup(dealt(filed, "row_blocks", "query_blocks").select(*keys, "vec_id", "vector", "leaf").groupBy(*keys))
              .applyInArrow(_best(k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
