@@ -20,6 +20,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +75,16 @@ class WordTokens:
             self.known.update(zip(words, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """A worker process keeps the words it knows from one task to the next."""
+    return WordTokens(definition)
+
+
 def _encoder(definition, end_id: int, window: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, task = WordTokens(definition.value), TaskContext.get().partitionId()
+        words, task = _word_tokens(definition.value), TaskContext.get().partitionId()
         ranks: dict[int, int] = defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
