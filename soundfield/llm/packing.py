@@ -68,7 +68,7 @@ class WordTokens:
 
     def _learn_together(self, words: list[str]) -> None:
         """Encode words of letters in one go, if the tokenizer marks where each ends."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends[ids]) + 1
         if len(ends) == len(words):
             raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
