@@ -93,6 +93,21 @@ def region_exposure_summary(exposure: DataFrame) -> DataFrame:
                     F.when(F.col("_thr").isNotNull(), F.col("_above")).alias("above")))
 
 
+def without_vehicles(located: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region, how loud it is for its people, and how loud it would be if
+    only people were heard: mean exposure and rows above the region's threshold
+    (null when it has none)."""
+    person, above = F.col("kind") == "person", F.count(F.when(F.col("db") > F.col("threshold"), F.lit(1)))
+
+    def heard(sources: DataFrame, name: str) -> DataFrame:
+        return (noise_exposure(sources, regions).filter(person).groupBy("region_id")
+                .agg(F.count(F.lit(1)).alias("person_ticks"), F.avg("db").alias(f"avg_{name}db"),
+                     F.when(F.max("threshold").isNotNull(), above).alias(f"{name}above")))
+
+    return (heard(located, "").join(heard(located.filter(person), "quiet_").drop("person_ticks"), "region_id")
+            .select("region_id", "person_ticks", "avg_db", "avg_quiet_db", "above", "quiet_above"))
+
+
 def exposure_exceedances(smoothed: DataFrame) -> DataFrame:
     """Per region: smoothed rows, flagged rows, flagged entities, first flagged tick."""
     flagged = F.coalesce(F.col("exceeded"), F.lit(False))

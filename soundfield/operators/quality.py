@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundfield.functions.calendar import iso_week, iso_year, utc_date
 from soundfield.functions.geo import grid_cell
 
 REASONS = ["missing", "negative", "malformed"]
+#: Values of a sensor's message counter, and how many of them are looked up together.
+COUNTER_VALUES, _COUNTER_SLICE = 65_536, 64
 
 
 def sensor_daily_quality(judged: DataFrame) -> DataFrame:
@@ -92,3 +96,38 @@ def sensor_neighbour_level(valid: DataFrame, half_width: float = 0.01) -> DataFr
     return (weekly.withColumn("_y", cells[0]).withColumn("_x", cells[1]).join(others, ["iso_year", "iso_week", "_y", "_x"])
             .filter(own | (near[0] & near[1])).groupBy(*sensor)
             .agg(F.count(F.when(~own, F.lit(1))).alias("neighbours"), F.avg(F.when(~own, F.col("other.avg_db"))).alias("neighbours_db")))
+
+
+def message_loss(decoded: DataFrame, within: dt.timedelta = dt.timedelta(minutes=15), furthest: int = 60) -> DataFrame:
+    """Per sensor and UTC date: messages received without repeats, and messages
+    that its counter shows to be lost.
+
+    After each message the next counter value that arrived around the same time is
+    looked for, ``furthest`` values ahead at most; those skipped were lost. Mostly
+    it is the next message's. Only the others are joined with the sensor's
+    messages, by slices of time and of counter values, so that a busy sensor's
+    messages are spread as well."""
+    span = within // dt.timedelta(microseconds=1)
+    read = decoded.filter(F.col("sensor_id").isNotNull() & F.col("seq").between(0, COUNTER_VALUES - 1)).select(
+        "sensor_id", "msg_id", "seq", F.unix_micros("ts").alias("at"), utc_date(F.col("ts")).alias("date"))
+    alike = Window.partitionBy("sensor_id", "seq").orderBy("at", "msg_id")
+    # one date's messages at a time: a missed neighbour across midnight is found by the join
+    daily = Window.partitionBy("sensor_id", "date").orderBy("at", "msg_id")
+    followed = (F.lead("seq").over(daily) == (F.col("seq") + 1) % COUNTER_VALUES) & (F.lead("at").over(daily) - F.col("at") <= span)
+    received = (read.withColumn("again", F.coalesce(F.col("at") - F.lag("at").over(alike) <= span, F.lit(False)))
+                .withColumn("followed", F.coalesce(followed, F.lit(False))).filter(~F.col("again")))
+
+    time_slice, counter_slice = F.floor(F.col("at") / span), F.floor(F.col("seq") / _COUNTER_SLICE)
+    ahead = F.sequence(F.lit(0), F.lit(-(-furthest // _COUNTER_SLICE)))
+    asked = (received.filter(~F.col("followed"))
+             .select("sensor_id", "date", "msg_id", "seq", "at", F.explode(F.sequence(time_slice - 1, time_slice + 1)).alias("time_slice"))
+             .withColumn("counter_slice", F.explode(F.transform(ahead, lambda i: (counter_slice + i) % (COUNTER_VALUES // _COUNTER_SLICE)))))
+    others = read.select("sensor_id", time_slice.alias("time_slice"), counter_slice.alias("counter_slice"),
+                         F.col("seq").alias("other_seq"), F.col("at").alias("other_at"))
+    step = F.pmod(F.col("other_seq") - F.col("seq"), F.lit(COUNTER_VALUES))
+    lost = (asked.join(others, ["sensor_id", "time_slice", "counter_slice"])
+            .filter(step.between(1, furthest) & (F.abs(F.col("other_at") - F.col("at")) <= span))
+            .groupBy("sensor_id", "date", "msg_id").agg((F.min(step) - 1).alias("lost")))
+    return (received.select("sensor_id", "date", F.lit(1).alias("received"), F.lit(0).alias("lost"))
+            .unionByName(lost.select("sensor_id", "date", F.lit(0).alias("received"), "lost"))
+            .groupBy("sensor_id", "date").agg(F.sum("received").alias("received"), F.sum("lost").alias("lost")))

@@ -118,6 +118,10 @@ def sensor_neighbour_level(spark: SparkSession, root: str) -> DataFrame:
     return Q.sensor_neighbour_level(I.valid_messages(spark, root))
 
 
+def sensor_message_loss(spark: SparkSession, root: str) -> DataFrame:
+    return Q.message_loss(I.judged_messages(spark, root))
+
+
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_active_sensors(I.judged_messages(spark, root))
 

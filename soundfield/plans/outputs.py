@@ -4,6 +4,7 @@ read back what they wrote."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +181,20 @@ def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
     return run_dashboard_feed(spark, folders["hourly"], f"{work}/feed")
 
 
+def run_all_dashboards(spark: SparkSession, folders: dict[str, str], out_dir: str) -> DataFrame:
+    """Take up what is new in each report folder; the newest value per report and label."""
+    feeds = [run_dashboard_feed(spark, folders[name], f"{out_dir}/{name}", name, schema)
+             .select(F.lit(name).alias("report"), "label", "value") for name, schema in REPORT_FOLDERS.items()]
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def dashboard_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of all five dashboard charts, read back from the report folders."""
+    work = new_work_dir(spark, "dashboards")
+    folders = run_noise_reports(spark, I.table(spark, root, "enriched_records"), f"{work}/reports")
+    return run_all_dashboards(spark, folders, f"{work}/feeds")
+
+
 # ---- topics --------------------------------------------------------------
 
 def read_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -157,6 +157,20 @@ FROM h LEFT JOIN p ON h.poi_id IS NOT DISTINCT FROM p.poi_id AND h.poi_name IS N
   AND h.hour = p.hour AND h.date - p.date BETWEEN 1 AND 7 GROUP BY ALL
 """
 
+PLACE_NOISE_SHIFTS_SQL = f"""
+WITH d AS (SELECT {_P}, CAST(ts AS DATE) AS date, avg(peak_db) AS avg_db FROM ({PEAKS_SQL}) GROUP BY ALL),
+s AS (SELECT {', '.join('a.' + c for c in _P.split(', '))}, a.date AS shift_date,
+             count(*) FILTER (b.date < a.date) AS n_before, count(*) FILTER (b.date >= a.date) AS n_after,
+             avg(b.avg_db) FILTER (b.date < a.date) AS before_db, avg(b.avg_db) FILTER (b.date >= a.date) AS after_db,
+             n_before * var_pop(b.avg_db) FILTER (b.date < a.date) + n_after * var_pop(b.avg_db) FILTER (b.date >= a.date) AS apart,
+             count(*) * var_pop(b.avg_db) AS squares
+      FROM d a JOIN d b ON a.poi_id IS NOT DISTINCT FROM b.poi_id AND a.poi_name IS NOT DISTINCT FROM b.poi_name
+        AND a.poi_lat IS NOT DISTINCT FROM b.poi_lat AND a.poi_lon IS NOT DISTINCT FROM b.poi_lon GROUP BY ALL)
+SELECT {_P}, shift_date, before_db, after_db, CASE WHEN squares > 1e-9 THEN 1 - apart / squares END AS explained
+FROM s WHERE n_before >= 7 AND n_after >= 7
+QUALIFY row_number() OVER (PARTITION BY {_P} ORDER BY round(apart, 7), shift_date) = 1
+"""
+
 _LEVEL = "10 * log10(avg(pow(10, peak_db / 10)) FILTER (hour(ts) {hours}))"
 PLACE_WEEKLY_LDEN_SQL = f"""
 SELECT *, 10 * log10((12 * pow(10, day_db / 10) + 4 * pow(10, (evening_db + 5) / 10) + 8 * pow(10, (night_db + 10) / 10)) / 24) AS lden_db
@@ -551,6 +565,19 @@ SELECT region_id, kind, count(*) AS entity_ticks, avg(db) AS avg_db, max(db) AS
 FROM ({EXPOSURE_SQL}) GROUP BY ALL
 """
 
+EXPOSURE_WITHOUT_VEHICLES_SQL = f"""
+WITH heard AS (
+  SELECT a.region_id, a.tick, a.entity_id, a.threshold, coalesce(sum(s.level), 0) AS db,
+         coalesce(sum(s.level) FILTER (WHERE s.kind = 'person'), 0) AS quiet_db
+  FROM ({ATTACH_REGION_SQL}) a LEFT JOIN ({ATTACH_REGION_SQL}) s ON a.region_id = s.region_id AND a.tick = s.tick
+    AND sqrt((a.x - s.x) ^ 2 + (a.y - s.y) ^ 2) < s.radius
+  WHERE a.kind = 'person' GROUP BY ALL)
+SELECT region_id, count(*) AS person_ticks, avg(db) AS avg_db, avg(quiet_db) AS avg_quiet_db,
+       CASE WHEN max(threshold) IS NOT NULL THEN count(*) FILTER (WHERE db > threshold) END AS above,
+       CASE WHEN max(threshold) IS NOT NULL THEN count(*) FILTER (WHERE quiet_db > threshold) END AS quiet_above
+FROM heard GROUP BY ALL
+"""
+
 EXPOSURE_EXCEEDANCES_SQL = f"""
 SELECT region_id, count(*) AS rows, count(*) FILTER (WHERE exceeded) AS flagged_rows,
        count(DISTINCT entity_id) FILTER (WHERE exceeded) AS flagged_entities,
@@ -672,11 +699,35 @@ FROM (SELECT sensor_id, ts,
 WHERE gap_s IS NOT NULL GROUP BY ALL
 """
 
+SENSOR_MESSAGE_LOSS_SQL = f"""
+WITH m AS (SELECT msg_id, sensor_id, seq, ts FROM ({DECODED_MESSAGES_SQL}) WHERE sensor_id IS NOT NULL AND seq BETWEEN 0 AND 65535),
+near AS (SELECT a.msg_id, a.sensor_id, a.ts, (b.seq - a.seq + 65536) % 65536 AS step,
+                step = 0 AND (b.ts < a.ts OR b.ts = a.ts AND b.msg_id < a.msg_id) AS again
+         FROM m a JOIN m b ON a.sensor_id = b.sensor_id AND b.ts BETWEEN a.ts - INTERVAL 15 MINUTE AND a.ts + INTERVAL 15 MINUTE),
+steps AS (SELECT msg_id, sensor_id, ts, min(step) FILTER (step BETWEEN 1 AND 60) AS n FROM near
+          GROUP BY ALL HAVING NOT bool_or(again))
+SELECT sensor_id, CAST(ts AS DATE) AS date, count(*) AS received, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS lost FROM steps GROUP BY ALL
+"""
+
 DASHBOARD_FEED_SQL = f"""
 SELECT label, max({{'b': batch_id, 'v': value}}).v AS value, max({{'b': batch_id, 'v': value}}).b AS batch_id
 FROM ({CHART_SERIES_SQL}) GROUP BY label
 """
 
+_PLACE_LABEL = "concat_ws(' | ', coalesce(CAST(poi_id AS VARCHAR), ''), coalesce(poi_name, ''))"
+_BAND_LABEL = f"concat_ws(' | ', {_PLACE_LABEL}, coalesce(noise_level, ''), coalesce(time_of_day, ''), {{period}})"
+
+DASHBOARD_ALL_REPORTS_SQL = f"""
+SELECT report, label, max(value) AS value FROM (
+  SELECT 'hourly' AS report, {_BAND_LABEL.format(period="strftime(date, '%Y-%m-%d') || printf(' %02d:00', hour)")} AS label, avg_db AS value
+  FROM ({HOURLY_AVERAGE_SQL})
+  UNION ALL SELECT 'daily', {_BAND_LABEL.format(period="strftime(date, '%Y-%m-%d')")}, avg_db FROM ({DAILY_AVERAGE_SQL})
+  UNION ALL SELECT 'weekly', {_BAND_LABEL.format(period="printf('%04d-W%02d', iso_year, iso_week)")}, avg_db FROM ({WEEKLY_AVERAGE_SQL})
+  UNION ALL SELECT 'loudest', {_PLACE_LABEL}, avg_db FROM ({LOUDEST_PLACES_SQL})
+  UNION ALL SELECT 'quiet', {_PLACE_LABEL}, db FROM ({LONGEST_QUIET_STREAK_SQL}))
+GROUP BY ALL
+"""
+
 _BATCHED_DEDUP = f"""
 SELECT *, CAST(date_diff('day', DATE '2025-12-15', CAST(kafka_ts AS DATE)) AS BIGINT) AS batch_id
 FROM ({DECODED_ENRICHED_SQL})
@@ -760,10 +811,14 @@ _REFERENCE_SQL = {
     "write_results": DAILY_AVERAGE_SQL,
     "read_results": HOURLY_AVERAGE_SQL,
     "place_hourly_energy_average": PLACE_HOURLY_ENERGY_AVERAGE_SQL,
+    "sensor_message_loss": SENSOR_MESSAGE_LOSS_SQL,
     "sensor_longest_gap": SENSOR_LONGEST_GAP_SQL,
     "place_exceedance_streaks": PLACE_EXCEEDANCE_STREAKS_SQL,
     "place_coverage": PLACE_COVERAGE_SQL,
     "hourly_against_usual": HOURLY_AGAINST_USUAL_SQL,
+    "place_noise_shifts": PLACE_NOISE_SHIFTS_SQL,
+    "exposure_without_vehicles": EXPOSURE_WITHOUT_VEHICLES_SQL,
+    "dashboard_all_reports": DASHBOARD_ALL_REPORTS_SQL,
     "place_weekly_lden": PLACE_WEEKLY_LDEN_SQL,
     "daily_noise_map": DAILY_NOISE_MAP_SQL,
     "sensor_neighbour_level": SENSOR_NEIGHBOUR_LEVEL_SQL,

@@ -89,5 +89,9 @@ def region_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
     return X.region_exposure_summary(exposure(spark, root))
 
 
+def exposure_without_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return X.without_vehicles(located(spark, root), I.regions(spark, root))
+
+
 def exposure_exceedances(spark: SparkSession, root: str) -> DataFrame:
     return X.exposure_exceedances(smoothed_exposure(exposure(spark, root)))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundfield.operators import enrich as E
 from soundfield.operators import reports as R
+from soundfield.operators import trends as T
 from soundfield.operators import wire as W
 from soundfield.plans import inputs as I
 from soundfield.schemas import PLACE, REPORT_KEY
@@ -14,6 +17,8 @@ from soundfield.schemas import PLACE, REPORT_KEY
 #: Reference time of the last-hour reports and of the quiet-streak report.
 RECENT_AS_OF = "2026-01-11T18:00:00+00:00"
 QUIET_AS_OF = "2026-01-12T00:00:00+00:00"
+#: First date of the forecast week.
+FORECAST_FROM = dt.date(2026, 1, 5)
 
 
 # ---- lookup tables -------------------------------------------------------
@@ -149,6 +154,15 @@ def place_weekly_lden(spark: SparkSession, root: str) -> DataFrame:
     return R.weekly_lden(peaks(spark, root))
 
 
+def forecast_place_noise(spark: SparkSession, root: str) -> DataFrame:
+    """Each place's noise hour by hour in the week from ``FORECAST_FROM``."""
+    return T.forecast(peaks(spark, root), FORECAST_FROM)
+
+
+def place_noise_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return T.lasting_shifts(peaks(spark, root))
+
+
 def daily_noise_map(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_noise_map(I.enriched(spark, root))
 

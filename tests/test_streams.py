@@ -79,8 +79,10 @@ def test_stream_exposure_equals_batch(spark):
 
 
 def test_gateway_stream_restart_equals_batch(spark):
+    from soundfield.operators import wire as W
     from soundfield.plans import gateway
     from soundfield.schemas import GATEWAY_MESSAGE
+    from soundfield.sources import topic as TP
     from soundfield.streaming.gateway import run_gateway_stream
     root = data_root("sf0.001")
     work = tempfile.mkdtemp(prefix="soundfield-gateway-")
@@ -101,6 +103,12 @@ def test_gateway_stream_restart_equals_batch(spark):
     assert not l and not r
     rejects = spark.read.parquet(folders["rejects"])
     assert rejects.count() + want.count() <= messages.count()
+    published = TP.read_published(spark, folders["topic"]).selectExpr(
+        "0 AS kafka_partition", "source_offset AS kafka_offset", "timestamp'2026-01-01' AS kafka_ts", "key AS kafka_key", "value AS kafka_value")
+    fields = ["id", "key", "lat", "lon", "db", "exceeded", "ms"]
+    sent = W.decode_readings(published, keep=("kafka_key",)).selectExpr("kafka_offset AS id", "kafka_key AS key", "*", "unix_millis(ts) AS ms")
+    l, r = diff(spark_rows(sent, fields), spark_rows(want.selectExpr("msg_id AS id", "*", "unix_millis(ts) AS ms"), fields))
+    assert not l and not r
 
 
 def test_trace_stream_picks_up_files_as_they_appear(spark):
