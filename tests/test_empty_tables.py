@@ -9,7 +9,8 @@ from soundfield.schemas import TOPIC_RECORD
 from tests.conftest import INPUT_TABLES, data_root
 
 QUERIES = [outputs.store_peaks, outputs.noise_reports, outputs.read_results, outputs.dashboard_feed, outputs.backfill_daily_report,
-           gateway.write_rejects, topic.hourly_against_usual, streams.stream_watermark, streams.stream_dedupe, streams.stream_peak,
+           gateway.write_rejects, topic.hourly_against_usual, topic.forecast_place_noise, topic.place_noise_shifts,
+           gateway.sensor_message_loss, outputs.dashboard_all_reports, streams.stream_watermark, streams.stream_dedupe, streams.stream_peak,
            streams.stream_hourly_average, streams.stream_weekly_average, streams.stream_loudest_places, streams.stream_quiet_streak,
            streams.stream_reports, streams.stream_running_hourly_average, streams.stream_noise_incidents, streams.reconcile_hourly_report]
 
