@@ -17,8 +17,6 @@ frames of an unsplit window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,21 +38,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                partitions: int | None = None,
-                then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``_rn``: the row's 0-based position within its group in ``order_cols``
-    order (nulls first). The order must be total within a group.
-
-    ``then`` is a row-wise step (a projection, filter or parse that keeps the
-    sort columns) applied after the rows are range-partitioned and sorted, and
-    the rows it leaves are the ones numbered. Parsing after the shuffle means
-    the range sampler reads only the sort columns and the parse runs once, in
-    as many tasks as there are partitions, however few the input splits."""
+    order (nulls first). The order must be total within a group."""
     sort_cols = list(group_cols) + list(order_cols)
     ordered = (df.repartitionByRange(_partitions(df, partitions), *sort_cols)
                .sortWithinPartitions(*sort_cols))
-    if then is not None:
-        ordered = then(ordered)
     tagged = (ordered
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
@@ -69,6 +58,8 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
     offsets = per_part.select(
         F.col("_pid").alias("_o_pid"), *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), "_first")
+    if not group_cols:  # one row per partition, whatever the size of the table
+        offsets = F.broadcast(offsets)
     cond = tagged["_pid"] == offsets["_o_pid"]
     for c in group_cols:
         cond = cond & tagged[c].eqNullSafe(offsets[f"_o_{c}"])
@@ -110,21 +101,20 @@ def frame_size(window) -> Column:
 
 
 def max_before(df: DataFrame, order_cols: list[str], value: str, out: str,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS, seed: Column | None = None,
-               then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+               chunk_rows: int = DEFAULT_CHUNK_ROWS, seed: Column | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` over all rows strictly before each row
     in the global ``order_cols`` order (and ``seed``, when given). Rows are
     numbered without a single-task sort, running maxima are taken inside chunks
     of consecutive rows, and the chunk maxima (one row per chunk) are
-    prefix-combined and joined back. ``then`` is applied to the rows after
-    they are ordered, as in :func:`number_rows`."""
-    numbered = (number_rows(df, [], order_cols, then=then)
+    prefix-combined and joined back. Every column of ``df`` is shuffled twice and
+    checkpointed, so give only those needed."""
+    numbered = (number_rows(df, [], order_cols)
                 .withColumn(CHUNK, F.floor(F.col(RN) / F.lit(chunk_rows))))
     inside = Window.partitionBy(CHUNK).orderBy(RN).rowsBetween(Window.unboundedPreceding, -1)
     chunk_max = numbered.groupBy(CHUNK).agg(F.max(value).alias("_cmax"))
     earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.select(F.col(CHUNK).alias("_pc"), F.max("_cmax").over(earlier).alias("_pmax"))
-    joined = numbered.join(prefix, numbered[CHUNK] == prefix["_pc"], "left")
+    joined = numbered.join(F.broadcast(prefix), numbered[CHUNK] == prefix["_pc"], "left")
     parts = [F.max(value).over(inside), F.col("_pmax")]
     if seed is not None:
         parts.append(seed)

@@ -2,12 +2,14 @@
 
 Per micro-batch (``foreachBatch``):
 
-1. decode the records; each record's watermark is the newest event time among
-   readable records that arrived strictly before it (earlier batches included)
-   minus the allowed delay; a record older than its watermark is *late*, set
-   aside under ``late/`` and counted in ``progress/``;
-2. deduplicate the rest against the readings seen recently (the seen-set is
-   state that expires with the watermark) and store the new unique readings;
+1. decode the records and store them under ``arrived/``; each record's watermark
+   is the newest event time among readable records that arrived strictly before
+   it (earlier batches included) minus the allowed delay; a record older than its
+   watermark is *late*, listed under ``late/`` and counted in ``progress/``. Only
+   arrival columns and event times are put in order for this, not whole records;
+2. deduplicate the others against the readings seen recently (the seen-set is
+   state that expires with the watermark) and store the new unique readings,
+   those that came only late apart from them;
 3. peaks whose instant the watermark has passed can no longer change: they are
    built once from the stored readings and appended to ``peaks/`` -- the one
    peak view every report reads;
@@ -39,6 +41,7 @@ from soundfield.operators import wire as W
 from soundfield.operators.frames import max_before
 from soundfield.operators.incidents import noise_incidents
 from soundfield.schemas import ARRIVAL_ORDER, PEAK_VIEW, READING_IDENTITY, REPORT_KEY, TOPIC_RECORD
+from soundfield.sources.tables import spread_rows
 from soundfield.streaming import state as S
 
 DEFAULT_DELAY_SECONDS = 60
@@ -112,6 +115,16 @@ def _ts_lit(value) -> F.Column:
     return F.timestamp_micros(F.lit(int(round(value.timestamp() * 1_000_000))))
 
 
+def _mark_late(records: DataFrame, late: DataFrame) -> DataFrame:
+    """Flag the records that ``late`` lists. Watermarks never fall within a batch, so of the records of one
+    instant the first late one and all that arrived after it are late."""
+    order = F.struct(*ARRIVAL_ORDER)
+    keys = [c for c in ("ts", "batch") if c in records.columns]
+    since = late.groupBy(*keys).agg(F.min(order).alias("_late_from"))
+    return (records.join(since, keys, "left")
+            .withColumn("late", F.coalesce(order >= F.col("_late_from"), F.lit(False))).drop("_late_from"))
+
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 7 * 86400}
 
 
@@ -140,51 +153,54 @@ class ReportStream:
         prev_newest = prev["newest_ts"] if prev else None
         old_wm = prev["watermark"] if prev else None
 
-        # arrival order is made of raw record columns, so records are ordered
-        # first and decoded after the shuffle
-        seeded = max_before(records.select(*ARRIVAL_ORDER, "kafka_value"), ARRIVAL_ORDER, "ts",
-                            "_newest_before", seed=_ts_lit(prev_newest), then=W.decode_enriched)
-        marked = seeded.withColumn(
-            "watermark", F.col("_newest_before") - F.expr(f"INTERVAL {self.delay} SECONDS")).drop("_newest_before")
-        marked = marked.withColumn("late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
-        S.write_batch(marked, self.root, "marked", batch_id)
-        marked = S.read_batches(spark, self.root, "marked", only=batch_id)
-
-        late = marked.filter(F.col("late")).select("kafka_partition", "kafka_offset", "kafka_ts", "ts", "watermark")
-        S.write_batch(late, self.root, "late", batch_id)
-
-        stats = marked.agg(F.count(F.lit(1)).alias("records"),
-                           F.count(F.when(F.col("late"), F.lit(1))).alias("late"),
-                           F.unix_micros(F.max("ts")).alias("newest")).first()
+        decoded = W.decode_enriched(spread_rows(records.select(*ARRIVAL_ORDER, "kafka_value")))
+        S.write_batch(decoded, self.root, "arrived", batch_id)
+        arrived = S.read_batches(spark, self.root, "arrived", only=batch_id)
+
+        timed = max_before(arrived.select(*ARRIVAL_ORDER, "ts"), ARRIVAL_ORDER, "ts", "_newest_before",
+                           seed=_ts_lit(prev_newest))
+        watermark = F.col("_newest_before") - F.expr(f"INTERVAL {self.delay} SECONDS")
+        late = timed.withColumn("watermark", watermark).filter(F.col("ts") < F.col("watermark"))
+        S.write_batch(late.select("kafka_partition", "kafka_offset", "kafka_ts", "ts", "watermark"),
+                      self.root, "late", batch_id)
+        late = S.read_batches(spark, self.root, "late", only=batch_id)
+
+        stats = arrived.agg(F.count(F.lit(1)).alias("records"), F.unix_micros(F.max("ts")).alias("newest")).first()
+        n_late = late.count()
         newest = max([t for t in (prev_newest, S.utc_time(stats["newest"])) if t is not None], default=None)
         new_wm = newest - dt.timedelta(seconds=self.delay) if newest is not None else None
 
-        kept = marked.filter(~F.col("late")).drop("late", "watermark")
-        first = R.dedupe_readings(kept, need_position=False).drop("copies")
+        # copies of a reading share its instant, so one shuffle by instant serves both steps
+        usable = arrived.dropna(subset=["db", "ts"]).repartition("ts")
+        fresh = R.dedupe_within(_mark_late(usable, late), ["late"])
         seen = S.read_batches(spark, self.root, "seen", only=prev["batch_id"]) if prev else None
-        fresh = first
         if seen is not None:  # a missing position equals a missing position
-            same = reduce(and_, [first[c].eqNullSafe(seen[c]) for c in READING_IDENTITY])
-            fresh = first.join(seen, same, "left_anti")
-        S.write_dated(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id)
+            same = reduce(and_, [fresh[c].eqNullSafe(seen[c]) for c in READING_IDENTITY])
+            fresh = fresh.join(seen, same, "left_anti")
+        S.write_dated(fresh.withColumn("date", utc_date(F.col("ts"))), self.root, "readings", batch_id, within="late")
 
         # fresh readings are not late, so none lies before the previous watermark
-        stored = S.read_dated(spark, self.root, "readings", _day(old_wm), None, batch_id=batch_id)
+        stored = self._readings(_day(old_wm), None, batch_id=batch_id)
         fresh_keys = stored.select(*READING_IDENTITY) if stored is not None else None
         next_seen = seen.select(*READING_IDENTITY) if seen is not None else None
         if fresh_keys is not None:
             next_seen = fresh_keys if next_seen is None else next_seen.unionByName(fresh_keys)
         if next_seen is None:
-            next_seen = first.select(*READING_IDENTITY).where(F.lit(False))
+            next_seen = fresh.select(*READING_IDENTITY).where(F.lit(False))
         if new_wm is not None:
             next_seen = next_seen.filter(F.col("ts") >= _ts_lit(new_wm))
         S.write_batch(next_seen, self.root, "seen", batch_id)
 
         self._finalise(batch_id, old_wm, new_wm, newest)
-        S.commit(spark, self.root, batch_id, {"records": stats["records"], "late": stats["late"],
-                                              "kept": stats["records"] - stats["late"],
+        S.commit(spark, self.root, batch_id, {"records": stats["records"], "late": n_late,
+                                              "kept": stats["records"] - n_late,
                                               "newest_ts": newest, "watermark": new_wm})
 
+    def _readings(self, first=None, last=None, batch_id: int | None = None, late: bool = False) -> DataFrame | None:
+        """Stored unique readings of the dates ``[first, last]``, None if there are none: those that came
+        in time, or those that came late (some of which may have come in time as well)."""
+        return S.read_dated(self.spark, f"{self.root}/readings", f"late={str(late).lower()}", first, last, batch_id)
+
     # -- final peaks and reports -------------------------------------------
 
     def _finalise(self, batch_id: int, old_wm, new_wm, newest, out: str | None = None) -> None:
@@ -217,11 +233,12 @@ class ReportStream:
         Stored readings are already unique per (lat, lon, db, ts): the seen-set
         removes repeats, and a repeat arriving after its entry expired is late.
         """
-        readings = S.read_dated(self.spark, self.root, "readings", _day(start), _day(end))
+        readings = self._readings(_day(start), _day(end))
         if readings is None:
             return None
+        # a peak belongs to one instant: readings are shuffled by it once, before each becomes several events
         events = R.flatten_pois(_between(readings, start, end).select(
-            "lat", "lon", "db", "ts", "exceeded", "noise_level", "time_of_day", "pois"))
+            "db", "ts", "exceeded", "noise_level", "time_of_day", "pois").repartition("ts"))
         return R.peaks_from_events(events)
 
     def _peaks(self, first, last, batch_id: int | None = None, out: str | None = None) -> DataFrame:
@@ -281,7 +298,7 @@ class ReportStream:
             return window_report(peaks, name)
         return {
             "late": lambda: records.select("kafka_partition", "kafka_offset", "kafka_ts", "ts", instant),
-            "marked": lambda: records.select("*", instant, F.lit(True).alias("late")),
+            "marked": lambda: records.select("*", F.lit(True).alias("late")),
             "readings": lambda: R.dedupe_readings(records).drop("copies").withColumn("date", utc_date(F.col("ts"))),
             "peaks": lambda: peaks.withColumn("date", utc_date(F.col("ts"))),
             "incidents": lambda: noise_incidents(peaks),
@@ -291,7 +308,14 @@ class ReportStream:
         }[name]()
 
     def table(self, name: str) -> DataFrame:
-        read = S.read_dated if name in ("readings", "peaks") else S.read_batches
+        """An output with the rows that closed the input. ``marked`` has all readable records, flagged if late."""
+        if name == "marked":
+            arrived, late = (S.read_batches(self.spark, self.root, x) for x in ("arrived", "late"))
+            return self._nothing(name) if arrived is None else _mark_late(arrived, late).drop("batch")
+        if name == "readings":
+            readings = self._readings()
+            return self._nothing(name) if readings is None else readings.drop("batch")
+        read = S.read_dated if name == "peaks" else S.read_batches
         found = [read(self.spark, root, name) for root in (self.root, self._closing()[0])]
         found = [df.drop("batch") for df in found if df is not None]
         return reduce(DataFrame.unionByName, found) if found else self._nothing(name)
@@ -312,9 +336,11 @@ class ReportStream:
         Only the dates of late records are read. A late copy of a reading that
         arrived in time changes nothing.
         """
-        late = R.dedupe_readings(self.table("marked").filter("late"), need_position=False).drop("copies", "watermark", "late")
+        late = self._readings(late=True)
+        late = self._nothing("readings") if late is None else late.drop("batch")
+        late = R.dedupe_readings(late.drop("date"), need_position=False).drop("copies")
         days = late.agg(F.min(utc_date(F.col("ts"))), F.max(utc_date(F.col("ts")))).first()
-        known = S.read_dated(self.spark, self.root, "readings", *days) if days[0] else None
+        known = self._readings(*days) if days[0] else None
         if known is None:
             known = self._nothing("readings")
         same = reduce(and_, [late[c].eqNullSafe(known[c]) for c in READING_IDENTITY])

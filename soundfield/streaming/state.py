@@ -57,14 +57,16 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     return df
 
 
-def write_dated(df: DataFrame, root: str, name: str, batch_id: int, date_col: str = "date") -> str:
-    """Write one batch of a date-first table, ``<root>/<name>/date=<d>/batch=<id>``.
+def write_dated(df: DataFrame, root: str, name: str, batch_id: int, date_col: str = "date",
+                within: str | None = None) -> str:
+    """Write one batch of a date-first table, ``<root>/<name>/date=<d>/batch=<id>``,
+    or of one such table for each value of the column ``within``, ``<root>/<name>/<within>=<value>``.
     Dynamic partition overwrite replaces exactly the partitions of this batch,
     so a retried batch rewrites its own rows and no other."""
     folder = f"{root.rstrip('/')}/{name}"
     (df.withColumn("batch", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col, "batch").parquet(folder))
+     .partitionBy(*([within] if within else []), date_col, "batch").parquet(folder))
     return folder
 
 
