@@ -154,7 +154,8 @@ class ReportStream:
         old_wm = prev["watermark"] if prev else None
 
         decoded = W.decode_enriched(spread_rows(records.select(*ARRIVAL_ORDER, "kafka_value")))
-        S.write_batch(decoded, self.root, "arrived", batch_id)
+        # readings of one position have the same places: side by side they compress well, here and when shuffled
+        S.write_batch(decoded.sortWithinPartitions("lat", "lon"), self.root, "arrived", batch_id)
         arrived = S.read_batches(spark, self.root, "arrived", only=batch_id)
 
         timed = max_before(arrived.select(*ARRIVAL_ORDER, "ts"), ARRIVAL_ORDER, "ts", "_newest_before",

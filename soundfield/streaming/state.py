@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from soundfield.session import file_status
 
+#: State is written once and read a few times, so its size counts for more than speed.
+COMPRESSION = "zstd"
+
 PROGRESS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("records", T.LongType()),
@@ -65,7 +68,7 @@ def write_dated(df: DataFrame, root: str, name: str, batch_id: int, date_col: st
     so a retried batch rewrites its own rows and no other."""
     folder = f"{root.rstrip('/')}/{name}"
     (df.withColumn("batch", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(*([within] if within else []), date_col, "batch").parquet(folder))
     return folder
 
@@ -131,7 +134,7 @@ def last_progress(spark: SparkSession, root: str, before: int) -> dict | None:
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
                 partition_by: str | None = None) -> str:
     path = batch_path(root, name, batch_id)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

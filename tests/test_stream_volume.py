@@ -38,6 +38,17 @@ def test_only_arrival_columns_and_times_are_put_in_order(spark, tmp_path, monkey
     assert ordered == [[*ARRIVAL_ORDER, "ts"]]
 
 
+def test_records_of_one_position_are_stored_side_by_side(spark, tmp_path):
+    records = _records(spark, [(i, 50.0 + i) for i in range(6)])
+    # made-up positions that take turns as they arrive
+    turns = F.when(F.col("kafka_offset") % 2 == 0, F.replace("kafka_value", F.lit('"latitude": 1.0'), F.lit('"latitude": 3.0')))
+    RS.ReportStream(spark, str(tmp_path)).process(records.withColumn("kafka_value", F.coalesce(turns, "kafka_value")).coalesce(1).localCheckpoint(), 0)
+    stored = sorted((tmp_path / "arrived" / "batch=0").glob("*.parquet"))
+    parts = [[r["lat"] for r in spark.read.parquet(str(p)).collect()] for p in stored]
+    assert sum(map(len, parts)) == 6 and all(part == sorted(part) for part in parts)
+    assert all(".zstd." in p.name for p in stored)
+
+
 def test_running_maximum_does_not_shuffle_rows_to_join_their_offsets(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
