@@ -237,9 +237,10 @@ class ReportStream:
         readings = self._readings(_day(start), _day(end))
         if readings is None:
             return None
-        # a peak belongs to one instant: readings are shuffled by it once, before each becomes several events
+        # a peak belongs to one instant: readings are shuffled by it once, before each becomes several events. Cut into
+        # stretches of time, each task has whole windows, and combines their peaks before reports shuffle them
         events = R.flatten_pois(_between(readings, start, end).select(
-            "db", "ts", "exceeded", "noise_level", "time_of_day", "pois").repartition("ts"))
+            "db", "ts", "exceeded", "noise_level", "time_of_day", "pois").repartitionByRange("ts"))
         return R.peaks_from_events(events)
 
     def _peaks(self, first, last, batch_id: int | None = None, out: str | None = None) -> DataFrame:

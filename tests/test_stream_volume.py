@@ -12,6 +12,7 @@ from soundfield.operators import reports as R
 from soundfield.operators.frames import max_before
 from soundfield.schemas import ARRIVAL_ORDER, TOPIC_RECORD
 from soundfield.streaming import reports as RS
+from soundfield.streaming.live import NoiseIncidents, RunningHours
 
 START = dt.datetime(2026, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -64,6 +65,15 @@ def test_peaks_are_shuffled_once_to_correct_a_report(spark):
     assert _plan(R.hourly_corrections(peaks, peaks)).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("kind", [RS.ReportStream, RunningHours, NoiseIncidents])
+def test_each_task_makes_the_peaks_of_one_stretch_of_time(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+    job.process(_records(spark, [(60 * i, 50.0) for i in range(200)]), 0)
+    peaks = job._peaks_between(None, None).groupBy(F.spark_partition_id()).agg(F.min("ts"), F.max("ts")).collect()
+    stretches = sorted(tuple(r)[1:] for r in peaks)
+    assert len(stretches) > 1 and all(a[1] < b[0] for a, b in zip(stretches, stretches[1:]))
+
+
 @pytest.mark.parametrize("cut", [2, 4, 7])
 def test_an_instant_is_in_time_until_the_watermark_passes_it(spark, tmp_path, cut):
     # the reading at 0 s arrives in time, again in time, then twice late; another level at 0 s only late
