@@ -20,7 +20,9 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ WINDOW, END_ID = 4096, 2
 #: Unused tokens of a window that are not worth cutting a document for.
 SLACK = 8
 KNOWN_WORDS = 800_000
+#: Seconds without a task after which a worker process forgets its words: they take up to some 200 MB.
+FORGET_AFTER = 5.0
 
 #: White space may be added between a letter or digit and the marks that end a word: tokens end there anyway.
 #: Not so behind a dotted capital I, whose lower-case form ends in a combining dot that joins the mark.
@@ -75,32 +79,45 @@ class WordTokens:
             self.known.update(zip(words, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
-@lru_cache(maxsize=1)
-def _word_tokens(definition: str) -> WordTokens:
-    """A worker process keeps the words it knows from one task to the next."""
-    return WordTokens(definition)
+_new_word_tokens = lru_cache(maxsize=1)(WordTokens)
+_forgetting: list[Timer] = []
+
+
+@contextmanager
+def word_tokens(definition: str) -> Iterator[WordTokens]:
+    """A worker process keeps the words it knows from one task to the next, but not for long
+    after the last one: Spark goes on using the process for other work, which needs the memory."""
+    while _forgetting:
+        _forgetting.pop().cancel()
+    try:
+        yield _new_word_tokens(definition)
+    finally:
+        _forgetting.append(timer := Timer(FORGET_AFTER, _new_word_tokens.cache_clear))
+        timer.daemon = True
+        timer.start()
 
 
 def _encoder(definition, end_id: int, window: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, task = _word_tokens(definition.value), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         ranks: dict[int, int] = defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                ids = [x + end for x in words.encode(part.column(1).fill_null("").to_pylist())]
-                size = np.array([len(x) // 4 for x in ids])
-                tail, tail_rank, full_rank = size % window, [], []
-                for n, t in zip((size // window).tolist(), tail.tolist()):
-                    full_rank.append(ranks[window])
-                    ranks[window] += n
-                    tail_rank.append(ranks[t])
-                    ranks[t] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(np.full(len(part), task)), pa.array(tail), pa.array(tail_rank, pa.int64()), pa.array(full_rank, pa.int64())],
-                    names=["doc_id", "ids", "task", "tail", "tail_rank", "full_rank"])
+        with word_tokens(definition.value) as words:
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    part = batch.slice(at, 256)
+                    ids = [x + end for x in words.encode(part.column(1).fill_null("").to_pylist())]
+                    size = np.array([len(x) // 4 for x in ids])
+                    tail, tail_rank, full_rank = size % window, [], []
+                    for n, t in zip((size // window).tolist(), tail.tolist()):
+                        full_rank.append(ranks[window])
+                        ranks[window] += n
+                        tail_rank.append(ranks[t])
+                        ranks[t] += 1
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array(ids, pa.binary()), pa.array(np.full(len(part), task)), pa.array(tail), pa.array(tail_rank, pa.int64()), pa.array(full_rank, pa.int64())],
+                        names=["doc_id", "ids", "task", "tail", "tail_rank", "full_rank"])
     return encode
 
 
