@@ -3,6 +3,8 @@
 Tasks first contract their own links with union-find; what remains is joined
 across tasks by star rounds, in which every node hooks onto its smallest
 neighbour, so links are only ever grouped by partial aggregation and joins.
+If few links remain, one more task contracts them all instead: a round has
+several joins, which cost the driver more than so few links are worth.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 
 from soundfield.llm.storage import store
 
+#: Links that one task contracts at most, in some 50 MB.
+FEW_LINKS = 200_000
+
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parent: dict[int, int] = {}
@@ -42,6 +47,8 @@ def components(links: DataFrame) -> DataFrame:
     The smallest node itself has no row.
     """
     stars = store(links.mapInArrow(_contract, "node long, root long"), "components")
+    if stars.count() <= FEW_LINKS:
+        return store(stars.coalesce(1).mapInArrow(_contract, "node long, root long"), "components")
     seen = None
     while True:
         both = stars.union(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundfield.llm.hashing import LOWER, Block, Substrings, blocks, words
-from soundfield.llm.sampling import labelled_sample, remainder
+from soundfield.llm.sampling import labelled_rows, remainder
 from soundfield.llm.storage import read_table
 
 #: Labelled rows that the model is fitted on, at most about so many.
@@ -43,11 +43,11 @@ class Frequencies:
     logs: np.ndarray
 
     @classmethod
-    def counted(cls, parts: list[tuple[np.ndarray, np.ndarray]], languages: int, least: int) -> Frequencies:
-        """From keys and their counts in each language, gathered block by block."""
-        known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *[keys for keys, _ in parts]]), return_inverse=True)
+    def counted(cls, keys: np.ndarray, language: np.ndarray, n: np.ndarray, languages: int, least: int) -> Frequencies:
+        """From the count ``n`` of each key in each language."""
+        known, at = np.unique(keys, return_inverse=True)
         counts = np.zeros((len(known), languages))
-        np.add.at(counts, at, np.concatenate([np.zeros((0, languages)), *[part for _, part in parts]]))
+        np.add.at(counts, (at, language), n)
         frequent = counts.sum(1) >= least
         share = (counts + 0.1) / (counts.sum(0) + 0.1 * max(1, len(known)))
         return cls(known[frequent], np.log(share[frequent]))
@@ -61,11 +61,6 @@ class Frequencies:
         return known, at[known]
 
 
-def _tally(keys: np.ndarray, language: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
-    known, at = np.unique(keys, return_inverse=True)
-    return known, np.bincount(at * languages + language, minlength=len(known) * languages).reshape(-1, languages)
-
-
 def _grams(start: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The start of every n-gram of the words, and the word it is in."""
     count = np.maximum(end - start - size + 1, 0)
@@ -73,6 +68,27 @@ def _grams(start: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, n
     return start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count), owner
 
 
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words (size 0) and n-grams of ``text, lang`` block by block; size -1 counts documents."""
+    for batch in batches:
+        named = batch["lang"].dictionary_encode()
+        names, label = named.dictionary, named.indices.to_numpy().astype(np.int64)
+        for block in blocks(batch["text"]):
+            start, end, doc = words(block, _LETTERS)
+            text = Substrings(LOWER[block.data])
+            of = label[block.first: block.first + block.docs]
+            found = [(-1, np.zeros(block.docs, np.uint64), of), (0, text.hash(start, end), of[doc])]
+            for n in GRAMS:
+                at, owner = _grams(start, end, n)
+                found.append((n, text.hash(at, at + n), of[doc[owner]]))
+            for size, keys, language in found:
+                known, at = np.unique(keys, return_inverse=True)
+                pair, count = np.unique(at * len(names) + language, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(pair), size, np.int32)), pa.array(known[pair // max(1, len(names))].view(np.int64)),
+                     names.take(pa.array(pair % max(1, len(names)))), pa.array(count.astype(np.int64))], names=["size", "key", "lang", "n"])
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -80,21 +96,19 @@ class LanguageModel:
     grams: dict[int, Frequencies]
 
     @classmethod
-    def fit(cls, sample: pa.Table) -> LanguageModel:
-        """Count the words and n-grams of ``sample(text, lang)``."""
-        languages = sorted(set(sample["lang"].to_pylist()))
-        label = np.array([languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
-        parts: dict[int, list] = {n: [] for n in (0, *GRAMS)}
-        for chunk in sample["text"].chunks:
-            for block in blocks(chunk):
-                start, end, doc = words(block, _LETTERS)
-                text = Substrings(LOWER[block.data])
-                of = label[doc + block.first]
-                parts[0].append(_tally(text.hash(start, end), of, len(languages)))
-                for n in GRAMS:
-                    at, owner = _grams(start, end, n)
-                    parts[n].append(_tally(text.hash(at, at + n), of[owner], len(languages)))
-        tables = {n: Frequencies.counted(found, len(languages), LEAST_COUNT if n == 0 else 1) for n, found in parts.items()}
+    def fit(cls, sample: DataFrame) -> LanguageModel:
+        """From ``sample(text, lang)``, whose words and n-grams are counted where the texts are."""
+        counts = (sample.select("text", "lang").mapInArrow(_tallies, "size int, key long, lang string, n long")
+                  .groupBy("size", "key", "lang").agg(F.sum("n").alias("n")).toArrow())
+        size, key, n = (counts[name].to_numpy() for name in ("size", "key", "n"))
+        named = counts["lang"].combine_chunks().dictionary_encode()
+        languages = sorted(named.dictionary.to_pylist())
+        place = np.array([languages.index(x) for x in named.dictionary.to_pylist()], np.int64)
+        language = place[named.indices.to_numpy()]
+        tables = {}
+        for s in (0, *GRAMS):
+            own = size == s
+            tables[s] = Frequencies.counted(key[own].view(np.uint64), language[own], n[own], len(languages), LEAST_COUNT if s == 0 else 1)
         return cls(languages, tables.pop(0), tables)
 
     def score(self, block: Block) -> np.ndarray:
@@ -143,7 +157,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int =
 
     ``labelled(doc_id, lang)`` names the documents to learn from.
     """
-    model = LanguageModel.fit(labelled_sample(docs, labelled, "lang", sample_rows))
+    model = LanguageModel.fit(labelled_rows(docs, labelled, "lang", sample_rows))
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if keep_text or c != "text"])
     rows = docs.select(kept.alias("doc"), "text", F.col("text").rlike(r"\p{L}").alias("readable"))
     return rows.mapInArrow(_predictor(docs.sparkSession.sparkContext.broadcast(model), model.languages),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from soundfield.llm.hashing import blocks, words
 from soundfield.llm.language import SAMPLE_ROWS, LanguageModel
-from soundfield.llm.sampling import labelled_sample
+from soundfield.llm.sampling import labelled_rows
 from soundfield.llm.storage import read_table, store
 
 #: Shares of words by language.
@@ -86,7 +86,7 @@ def mix(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], sampl
     ``labelled(doc_id, domain)`` names the documents to learn domains from.
     Whole copies are drawn by a hash of the id, so that they add up to the rates.
     """
-    model = LanguageModel.fit(labelled_sample(docs, labelled.withColumnRenamed("domain", "lang"), "lang", sample_rows))
+    model = LanguageModel.fit(labelled_rows(docs, labelled.withColumnRenamed("domain", "lang"), "lang", sample_rows))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
     if not model.languages:
         return rows.select("doc", F.lit(0).cast("long").alias("words"), F.array().cast("array<double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))

@@ -12,7 +12,7 @@ def remainder(key: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts, F.lit(0))
 
 
-def labelled_sample(texts: DataFrame, labelled: DataFrame, label: str, limit: int) -> pa.Table:
+def labelled_rows(texts: DataFrame, labelled: DataFrame, label: str, limit: int) -> DataFrame:
     """About ``limit`` rows ``text, label`` of ``labelled(doc_id, label)``, spread evenly by a hash of doc_id.
 
     Only the ids are counted; the texts of the chosen ones are then read.
@@ -21,4 +21,9 @@ def labelled_sample(texts: DataFrame, labelled: DataFrame, label: str, limit: in
     share = min(1.0, limit / max(1, rows.count()))
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)).dropDuplicates(["doc_id"])
     return (texts.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id")
-            .where(F.col("text").isNotNull()).select("text", label).toArrow().combine_chunks())
+            .where(F.col("text").isNotNull()).select("text", label))
+
+
+def labelled_sample(texts: DataFrame, labelled: DataFrame, label: str, limit: int) -> pa.Table:
+    """:func:`labelled_rows` as one table."""
+    return labelled_rows(texts, labelled, label, limit).toArrow().combine_chunks()
