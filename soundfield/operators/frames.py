@@ -17,8 +17,13 @@ frames of an unsplit window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from soundfield.session import shared_dir
 
@@ -100,22 +105,40 @@ def frame_size(window) -> Column:
     return F.count(F.lit(1)).over(window)
 
 
+_LEAST = np.iinfo(np.int64).min
+
+
+def _running_max(value: str, out: str):
+    """Append the largest ``value`` of all rows before each row of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = _LEAST
+        for batch in batches:
+            values = batch[value]
+            known = values.cast(pa.int64()).fill_null(_LEAST).to_numpy(zero_copy_only=False)
+            largest = np.maximum.accumulate(np.concatenate([[most], known]))
+            most, before = largest[-1], largest[:-1]
+            yield batch.append_column(out, pa.array(before, mask=before == _LEAST).cast(values.type))
+    return run
+
+
 def max_before(df: DataFrame, order_cols: list[str], value: str, out: str,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS, seed: Column | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows strictly before each row
-    in the global ``order_cols`` order (and ``seed``, when given). Rows are
-    numbered without a single-task sort, running maxima are taken inside chunks
-    of consecutive rows, and the chunk maxima (one row per chunk) are
-    prefix-combined and joined back. Every column of ``df`` is shuffled twice and
-    checkpointed, so give only those needed."""
-    numbered = (number_rows(df, [], order_cols)
-                .withColumn(CHUNK, F.floor(F.col(RN) / F.lit(chunk_rows))))
-    inside = Window.partitionBy(CHUNK).orderBy(RN).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_max = numbered.groupBy(CHUNK).agg(F.max(value).alias("_cmax"))
-    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select(F.col(CHUNK).alias("_pc"), F.max("_cmax").over(earlier).alias("_pmax"))
-    joined = numbered.join(F.broadcast(prefix), numbered[CHUNK] == prefix["_pc"], "left")
-    parts = [F.max(value).over(inside), F.col("_pmax")]
-    if seed is not None:
-        parts.append(seed)
-    return joined.withColumn(out, F.greatest(*parts)).drop("_pc", "_pmax", CHUNK, RN)
+               partitions: int | None = None, seed: Column | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` (a whole number or an instant) over all
+    rows strictly before each row in the global ``order_cols`` order (and
+    ``seed``, when given). Rows are sorted into ranges, one a task, which keeps a
+    running maximum; the maxima of the ranges before it (one row per range) are
+    joined to it. Every column of ``df`` is shuffled once and checkpointed, so
+    give only those needed."""
+    ordered = (df.repartitionByRange(_partitions(df, partitions), *order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_pid", F.spark_partition_id()))
+    # the maxima and the rows must see the very same ranges, whose bounds come from sampling
+    shared_dir(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (ordered.groupBy(F.col("_pid").alias("_p")).agg(F.max(value).alias("_max"))
+              .select("_p", F.max("_max").over(earlier).alias("_pmax")))
+    schema = T.StructType([*ordered.schema.fields, T.StructField(out, df.schema[value].dataType)])
+    within = ordered.mapInArrow(_running_max(value, out), schema)
+    joined = within.join(F.broadcast(prefix), F.col("_pid") == F.col("_p"), "left")
+    parts = [F.col(out), F.col("_pmax")] + ([seed] if seed is not None else [])
+    return joined.withColumn(out, F.greatest(*parts)).drop("_pid", "_p", "_pmax")

@@ -31,7 +31,7 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,20 @@ def _mark_late(records: DataFrame, late: DataFrame) -> DataFrame:
             .withColumn("late", F.coalesce(order >= F.col("_late_from"), F.lit(False))).drop("_late_from"))
 
 
+def _marked_by_instant(records: DataFrame, late: DataFrame) -> DataFrame:
+    """One batch's records, flagged as by :func:`_mark_late`, each task having all those of a stretch of time.
+
+    Copies of a reading share its instant, so this one shuffle also serves to remove them. Records arrive nearly
+    in order of time: a task's rows go to few others and stay side by side with those of their position, so they
+    compress as well among many tasks as among few. What ``late`` says of an instant travels with its records.
+    """
+    order = F.struct(*ARRIVAL_ORDER)
+    since = late.groupBy("ts").agg(F.min(order).alias("_late_from"))
+    both = records.unionByName(since, allowMissingColumns=True).repartitionByRange("ts")
+    both = both.withColumn("_late_from", F.min("_late_from").over(Window.partitionBy("ts"))).filter(F.col("db").isNotNull())
+    return both.withColumn("late", F.coalesce(order >= F.col("_late_from"), F.lit(False))).drop("_late_from")
+
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 7 * 86400}
 
 
@@ -171,9 +185,7 @@ class ReportStream:
         newest = max([t for t in (prev_newest, S.utc_time(stats["newest"])) if t is not None], default=None)
         new_wm = newest - dt.timedelta(seconds=self.delay) if newest is not None else None
 
-        # copies of a reading share its instant, so one shuffle by instant serves both steps
-        usable = arrived.dropna(subset=["db", "ts"]).repartition("ts")
-        fresh = R.dedupe_within(_mark_late(usable, late), ["late"])
+        fresh = R.dedupe_within(_marked_by_instant(arrived.dropna(subset=["db", "ts"]), late), ["late"])
         seen = S.read_batches(spark, self.root, "seen", only=prev["batch_id"]) if prev else None
         if seen is not None:  # a missing position equals a missing position
             same = reduce(and_, [fresh[c].eqNullSafe(seen[c]) for c in READING_IDENTITY])

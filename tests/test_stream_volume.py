@@ -60,6 +60,27 @@ def test_running_maximum_does_not_shuffle_rows_to_join_their_offsets(spark):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_running_maximum_equals_a_plain_computation_and_shuffles_rows_once(spark):
+    values = [None, 5, 3, None, 9, 2, 9, 11, None, 1] * 4
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, v long").repartition(5)
+    found = max_before(rows, ["id"], "v", "most", partitions=6, seed=F.lit(4))
+    assert _plan(found).count("Exchange hashpartitioning") == 1  # of one row for each range
+    expected = {i: max([4, *(v for v in values[:i] if v is not None)]) for i in range(len(values))}
+    assert {r["id"]: r["most"] for r in found.collect()} == expected
+
+
+def test_each_task_removes_the_copies_of_one_stretch_of_time(spark, tmp_path, monkeypatch):
+    seen, dedupe = [], R.dedupe_within
+
+    def watched(records, extra):
+        seen.extend(records.groupBy(F.spark_partition_id()).agg(F.min("ts"), F.max("ts")).collect())
+        return dedupe(records, extra)
+    monkeypatch.setattr(R, "dedupe_within", watched)
+    RS.ReportStream(spark, str(tmp_path)).process(_records(spark, [(60 * i, 50.0) for i in range(200)]), 0)
+    stretches = sorted(tuple(r)[1:] for r in seen)
+    assert len(stretches) > 1 and all(a[1] < b[0] for a, b in zip(stretches, stretches[1:]))
+
+
 def test_peaks_are_shuffled_once_to_correct_a_report(spark):
     peaks = R.peak_noise(RS.W.decode_enriched(_records(spark, [(0, 50.0), (90, 60.0)]))).localCheckpoint()
     assert _plan(R.hourly_corrections(peaks, peaks)).count("Exchange hashpartitioning") == 1
